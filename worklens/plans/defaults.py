@@ -27,6 +27,8 @@ DEPUTY_SQL = ("(SELECT id FROM users WHERE role = 'deputy' AND coalesce(status,
 
 
 def workspace(spark: SparkSession, root: str) -> Workspace:
+    """The tables under ``root``.  Jobs compute in UTC, like the data."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return Workspace(spark, root)
 
 
