@@ -52,3 +52,16 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df.sparkSession) is None:
         return df
     return df.checkpoint(eager=True)
+
+
+def ship_by_value(module_name: str) -> None:
+    """Send the Python functions of a module to executors by value.
+
+    Executors then need no installed copy of this package to run the few
+    pandas-backed steps (they still need numpy, pandas and pyarrow).
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
