@@ -47,10 +47,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
 
     Iterative jobs call this every round so that a lost executor only costs
     the current round.  Without a configured ``spark.checkpoint.dir`` the
-    lineage is kept (recomputation still recovers lost partitions).
+    round is only persisted (recomputation still recovers lost partitions).
     """
     if checkpoint_dir(df.sparkSession) is None:
-        return df
+        return df.persist()
     return df.checkpoint(eager=True)
 
 
