@@ -140,3 +140,49 @@ DEFAULTS: dict[str, dict[str, object]] = {
 
 # Tables whose rows may repeat: rows equal in the key are copies of one row.
 REPEATING_TABLES = {"comments": "id", "task_history": "id", "api_requests": "request_id"}
+
+# Columns the schema declares NOT NULL, per table.
+NOT_NULL: dict[str, list[str]] = {
+    "departments": ["id", "name", "sort_order", "created_at"],
+    "users": ["id", "username", "full_name", "position", "role", "status", "created_at", "updated_at"],
+    "user_sessions": ["id", "user_id", "expires_at", "created_at"],
+    "projects": ["id", "name", "color", "created_at"],
+    "boards": ["id", "project_id", "name", "created_at"],
+    "tasks": ["id", "project_id", "department_id", "title", "description", "creator_id", "priority", "status",
+              "current_stage", "return_count", "stage_started_at", "position", "version", "created_at",
+              "updated_at"],
+    "comments": ["id", "task_id", "author_id", "body", "created_at"],
+    "attachments": ["id", "task_id", "uploader_id", "original_name", "stored_name", "mime_type", "size_bytes",
+                    "created_at"],
+    "task_history": ["id", "task_id", "action", "changes", "created_at"],
+    "checklist_items": ["id", "task_id", "title", "completed", "position"],
+    "notifications": ["id", "user_id", "type", "message", "created_at"],
+}
+
+# Unique columns besides the primary key (NULLs never collide).
+UNIQUE: list[tuple[str, str]] = [
+    ("departments", "name"), ("users", "username"), ("users", "email"), ("attachments", "stored_name"),
+]
+
+# Foreign keys as (table, column, parent table); parents are keyed by id.
+FOREIGN_KEYS: list[tuple[str, str, str]] = [
+    ("users", "department_id", "departments"),
+    ("user_sessions", "user_id", "users"),
+    ("projects", "created_by", "users"),
+    ("boards", "project_id", "projects"),
+    ("tasks", "parent_task_id", "tasks"),
+    ("tasks", "board_id", "boards"),
+    ("tasks", "project_id", "projects"),
+    ("tasks", "department_id", "departments"),
+    ("tasks", "creator_id", "users"),
+    ("tasks", "assignee_id", "users"),
+    ("comments", "task_id", "tasks"),
+    ("comments", "author_id", "users"),
+    ("attachments", "task_id", "tasks"),
+    ("attachments", "uploader_id", "users"),
+    ("task_history", "task_id", "tasks"),
+    ("task_history", "user_id", "users"),
+    ("checklist_items", "task_id", "tasks"),
+    ("notifications", "user_id", "users"),
+    ("notifications", "task_id", "tasks"),
+]
