@@ -13,7 +13,8 @@ from worklens.model import STATUSES
 from worklens.operators.access import Principal, scope_tasks, task_scope, task_scope_keys, with_scope_key
 
 # Board order of tasks: position, then newest first, then id.
-LIST_ORDER = [F.col("position").asc(), F.col("created_at").desc(), F.col("task_id").asc()]
+def list_order() -> list:
+    return [F.col("position").asc(), F.col("created_at").desc(), F.col("task_id").asc()]
 
 
 def comment_counts(comments: DataFrame) -> DataFrame:
@@ -62,7 +63,7 @@ TASK_LIST_COLUMNS = ["task_id", "title", "status", "priority", "project", "depar
 
 def task_list(cards: DataFrame) -> DataFrame:
     """The board list in board order, with a ``rank`` column."""
-    return global_rank(cards, LIST_ORDER).select(*TASK_LIST_COLUMNS)
+    return global_rank(cards, list_order()).select(*TASK_LIST_COLUMNS)
 
 
 def kanban_columns(cards: DataFrame) -> DataFrame:
@@ -78,7 +79,7 @@ def board_facets(cards: DataFrame) -> DataFrame:
     """Filter values offered on the board: assignee names in first-appearance
     order, project and department names in UTF-16 order."""
     ordered = global_rank(cards.select("task_id", "position", "created_at", "assignee", "project", "department"),
-                          LIST_ORDER, "_seen")
+                          list_order(), "_seen")
     assignees = (ordered.where(F.col("assignee").isNotNull() & (F.col("assignee") != ""))
                  .groupBy(F.col("assignee").alias("value")).agg(F.min("_seen").alias("_k"))
                  .select(F.lit("assignee").alias("facet"), "value", F.lit(None).cast("binary").alias("_k0"),
@@ -168,7 +169,7 @@ def upcoming_deadlines(tasks: DataFrame, users: DataFrame, projects: DataFrame,
              .select(F.col("id").alias("task_id"), "deadline", "position", "created_at", "department_id",
                      "assignee_id"))
     keyed = task_scope_keys(open_)
-    order = [F.col("deadline").asc()] + LIST_ORDER
+    order = [F.col("deadline").asc()] + list_order()
     w = Window.partitionBy("scope_kind", "scope_key").orderBy(*order)
     top = keyed.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
     people = with_scope_key(users.where(F.col("role") != "admin").select("id", "role", "department_id"))

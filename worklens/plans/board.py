@@ -87,7 +87,7 @@ FROM tasks
 def board_filter(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     cards = _cards(ws, director(ws))
-    ranked = B.global_rank(cards, B.LIST_ORDER)
+    ranked = B.global_rank(cards, B.list_order())
     return B.board_filter(ranked, AS_OF, text=FILTER_TEXT).select("task_id", "rank")
 
 
