@@ -186,3 +186,14 @@ FOREIGN_KEYS: list[tuple[str, str, str]] = [
     ("notifications", "user_id", "users"),
     ("notifications", "task_id", "tasks"),
 ]
+
+# Notification texts; %s is the task title (or the return reason).
+MESSAGES = {
+    "task_created": "Назначена задача «%s»",
+    "handed_over": "Вам передана задача «%s»",
+    "returned": "Задача возвращена вам на доработку: %s",
+    "closed": "Задача «%s» закрыта директором",
+    "deadline_set": "Изменён дедлайн задачи «%s»",
+    "deadline_cleared": "С задачи «%s» снят дедлайн",
+    "comment": "Добавлен новый комментарий к задаче",
+}

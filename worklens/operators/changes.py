@@ -19,7 +19,7 @@ from worklens.functions.columns import (
 )
 from worklens.functions.frames import global_rank
 from worklens.model import (
-    NEW, PRIORITIES, STAGE_DIRECTOR, UPLOAD_MAX_BYTES, UPLOAD_MIME_TYPES, WORKING,
+    MESSAGES, NEW, STAGE_DIRECTOR, UPLOAD_MAX_BYTES, UPLOAD_MIME_TYPES, WORKING,
 )
 from worklens.operators import validation as VR
 from worklens.operators.access import MANAGING_ROLES, TOP_ROLES
@@ -136,7 +136,7 @@ def create_tasks(requests: DataFrame, users: DataFrame, projects: DataFrame, dep
             .alias("user_id"), VR.trimmed("title").alias("title"))
         tables["notifications_new"] = notes.where(F.col("user_id") != F.col("actor_id")).select(
             "user_id", "task_id", F.lit("assigned").alias("type"),
-            F.format_string("Вам назначена задача: %s", F.col("title")).alias("message"),
+            F.format_string(MESSAGES["task_created"], F.col("title")).alias("message"),
             F.col("received_at").alias("created_at"))
     return Judged(outcomes, tables)
 
