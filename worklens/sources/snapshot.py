@@ -72,9 +72,12 @@ def restore_snapshot(spark: SparkSession, source: str) -> tuple[Workspace, DataF
     manifest = spark.read.schema("table_name string, file string, sha256 string, rows long").json(
         f"{source.rstrip('/')}/{MANIFEST}")
     actual = _checksums(spark, source).withColumnRenamed("sha256", "actual")
-    diff = (manifest.join(actual, "file", "full_outer")
-            .where(F.col("sha256").isNull() | F.col("actual").isNull() | (F.col("sha256") != F.col("actual")))
-            .select("file").limit(20).collect())
+    try:
+        diff = (manifest.join(actual, "file", "full_outer")
+                .where(F.col("sha256").isNull() | F.col("actual").isNull() | (F.col("sha256") != F.col("actual")))
+                .select("file").limit(20).collect())
+    except Exception as err:  # a damaged file can fail the storage layer's own check first
+        raise SnapshotMismatch(f"snapshot files cannot be read: {str(err).splitlines()[0]}") from err
     if diff:
         raise SnapshotMismatch("snapshot files do not match the manifest: " + ", ".join(r["file"] for r in diff))
     names = [r["table_name"] for r in manifest.select("table_name").distinct().collect()]
