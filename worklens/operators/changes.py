@@ -483,3 +483,65 @@ def seed_missing_departments(departments: DataFrame, seed: DataFrame) -> DataFra
     sort order); appending them and rerunning yields nothing."""
     return (seed.join(departments.select("name"), "name", "left_anti")
             .groupBy("name").agg(F.min("sort_order").cast("int").alias("sort_order")))
+
+
+# ------------------------------------------------------------------ all request kinds
+
+def _rule_sets() -> list[tuple[str, str, list, bool, list[str], list[str]]]:
+    """(method, route, body rules, body required, numeric path ids, UUID path ids) per change route."""
+    return [
+        ("POST", "/api/tasks", VR.task_create_rules(), True, [], []),
+        ("PATCH", "/api/tasks/{id}", VR.task_patch_rules(), True, ["entity_id"], []),
+        ("DELETE", "/api/tasks/{id}", [], False, ["entity_id"], []),
+        ("POST", "/api/tasks/{id}/workflow", VR.workflow_rules(), True, ["entity_id"], []),
+        ("POST", "/api/tasks/{id}/comments", VR.comment_rules(), True, ["entity_id"], []),
+        ("PATCH", "/api/tasks/{id}/comments/{commentId}", VR.comment_rules(), True, ["entity_id", "sub_id"], []),
+        ("DELETE", "/api/tasks/{id}/comments/{commentId}", [], False, ["entity_id", "sub_id"], []),
+        ("POST", "/api/tasks/{id}/checklist", VR.checklist_create_rules(), True, ["entity_id"], []),
+        ("PATCH", "/api/tasks/{id}/checklist/{itemId}", VR.checklist_update_rules(), True, ["entity_id", "sub_id"], []),
+        ("DELETE", "/api/tasks/{id}/checklist/{itemId}", [], False, ["entity_id", "sub_id"], []),
+        ("POST", "/api/files/tasks/{taskId}", VR.upload_rules(), True, ["entity_id"], []),
+        ("DELETE", "/api/files/{id}", [], False, [], ["entity_id"]),
+        ("POST", "/api/projects", VR.project_rules(False), True, [], []),
+        ("PATCH", "/api/projects/{projectId}", VR.project_rules(True), True, [], ["entity_id"]),
+        ("DELETE", "/api/projects/{projectId}", [], False, [], ["entity_id"]),
+        ("POST", "/api/projects/{projectId}/boards", VR.name_rules(), True, [], ["entity_id"]),
+        ("PATCH", "/api/projects/{projectId}/boards/{boardId}", VR.name_rules(), True, [], ["entity_id", "sub_id"]),
+        ("DELETE", "/api/projects/{projectId}/boards/{boardId}", [], False, [], ["entity_id", "sub_id"]),
+        ("POST", "/api/users", VR.user_rules(True), True, [], []),
+        ("PATCH", "/api/users/{id}", VR.user_rules(False), True, [], ["entity_id"]),
+        ("DELETE", "/api/users/{id}", [], False, [], ["entity_id"]),
+        ("POST", "/api/users/{id}/reset-password", [("password", F.coalesce(
+            F.length(json_string(F.col("v"), "password")).between(12, 200), F.lit(False)))], True, [], ["entity_id"]),
+        ("POST", "/api/admin/departments", VR.name_rules(), True, [], []),
+        ("DELETE", "/api/admin/departments/{id}", [], False, [], ["entity_id"]),
+        ("PATCH", "/api/notifications/{id}/read", [], False, [], ["entity_id"]),
+    ]
+
+
+def validate_all_requests(requests: DataFrame) -> DataFrame:
+    """(request_id, route, field) for every failing field or path id of
+    every change request.  Path ids are reported as 'path.<name>'."""
+    from worklens.functions.columns import is_json_object
+    from worklens.sources.request_log import distinct_requests, route_of
+
+    route, first, second = route_of(F.col("method"), F.col("path"))
+    # One de-duplication shared by every branch (the same shuffle is reused).
+    base = distinct_requests(requests.where(F.col("method").isin("POST", "PATCH", "DELETE"))).select(
+        "request_id", route.alias("route"), first.alias("entity_id"), second.alias("sub_id"),
+        F.when(is_json_object(F.col("body")), F.try_parse_json(F.col("body"))).alias("v"))
+    found = F.array().cast("array<string>")
+    for method, template, rules, body_required, numeric, uuids in reversed(_rule_sets()):
+        names = [n.strip("{}") for n in template.split("/") if n.startswith("{")]
+        path_checks = []
+        for col, name in zip(["entity_id", "sub_id"], names):
+            if col in numeric:
+                path_checks.append((f"path.{name}", VR.digits(F.col(col))))
+            if col in uuids:
+                path_checks.append((f"path.{name}", is_uuid(F.col(col))))
+        body = VR.failures(rules, body_required) if rules else F.array().cast("array<string>")
+        paths = F.array_compact(F.array(*[F.when(~ok, F.lit(n)) for n, ok in path_checks])) if path_checks \
+            else F.array().cast("array<string>")
+        found = F.when(F.col("route") == f"{method} {template}", F.concat(paths, body)).otherwise(found)
+    # One pass: every row evaluates only its own route's rules.
+    return base.select("request_id", "route", F.explode(found).alias("field"))

@@ -135,3 +135,7 @@ ok AS (SELECT r.nid, min(r.received_at) AS first FROM r JOIN users u ON u.id = r
 SELECT n.id AS notification_id, coalesce(n.read_at, ok.first) AS read_at
 FROM notifications n LEFT JOIN ok ON ok.nid = n.id
 """
+
+
+def validate_all_requests(spark: SparkSession, root: str) -> DataFrame:
+    return C.validate_all_requests(workspace(spark, root).api_requests)
