@@ -117,3 +117,10 @@ SELECT user_id, count(*) FILTER (WHERE read_at IS NULL) AS unread FROM (
   SELECT user_id, read_at, row_number() OVER (PARTITION BY user_id ORDER BY created_at DESC, id DESC) AS rank
   FROM notifications) WHERE rank <= 50 GROUP BY user_id
 """
+
+
+def maintain_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from worklens.operators.sessions import maintain_sessions as run
+
+    ws = workspace(spark, root)
+    return run(ws.api_requests, ws.user_sessions, ws.users)
