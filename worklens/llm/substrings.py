@@ -131,7 +131,7 @@ def _windows(length: int, parts: int) -> Callable[[Iterable[pa.RecordBatch]], It
     period = length // 2 + 1
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in words.slices(batches):
+        for part in words.slices(batch.filter(pc.is_valid(batch.column("places"))) for batch in batches):
             hashes, bounds = words.word_hashes(part.column("text"))
             keys = words.window_hashes(hashes, length)
             left = words.places_left(bounds)[:len(keys)]
@@ -183,7 +183,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     docs = docs.select("doc_id", "text")
     anchors = docs.where("doc_id IS NOT NULL").mapInArrow(_anchors(length, parts), ASKED)
     near = docs.join(_shared(anchors, parts, False), "doc_id", "left")
-    windows = near.where("places IS NOT NULL").mapInArrow(_windows(length, parts), ASKED)
+    # Both joins read the same shuffled texts; a filter here would make Spark shuffle them twice.
+    windows = near.mapInArrow(_windows(length, parts), ASKED)
     repeats = docs.join(_shared(windows, parts, True), "doc_id", "left")
     return repeats.mapInArrow(_remove(length), "doc_id long, n_words long, n_removed long, text string")
 
