@@ -3,13 +3,13 @@
 A document is the set of its five-word shingles, and 64 minwise tokens stand for it: two documents agree in each
 with a chance equal to their Jaccard similarity.  Ten independent trees branch the documents by one token, and
 nodes that are still large by further ones, until a node is small enough to compare all its members.  Links are
-confirmed on the full sets.  Nodes first name the links that would connect them (a spanning forest of the most
-similar members); only what stays apart after that is compared pair by pair.
+confirmed on the full sets.  The first trees only name the links that would connect a node (a spanning forest of
+the most similar members).  Then the full sets of similar members that are still apart are compared in all nodes.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ PERCENT = 75
 TOKENS = 64
 TREES = 10
 """Two documents at the least similarity miss each other in all trees once in a million times."""
+FIRST_TREES = 3
+"""Trees that name links to confirm one by one; they connect almost everything."""
 SMALL = 500
 BRANCHES = 3
 """Ways in which each document of a large node goes on, since any one token may part a pair."""
@@ -68,17 +70,17 @@ def _agreed(left: str, right: str) -> Column:
 
 
 def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Small nodes of all trees (node, doc_id), and pairs (a, b) from large nodes that never got small."""
+    """Small nodes of all trees (tree, node, doc_id), and pairs (a, b) of pivots of large nodes with members."""
     tops = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    nodes = cut_lineage(_shared(sets.select("doc_id", F.explode(tops).alias("node"))))
-    small, pairs = nodes.where(F.col("held") <= SMALL).select("node", "doc_id"), None
+    nodes = cut_lineage(_shared(sets.select("doc_id", F.posexplode(tops).alias("tree", "node"))))
+    small, pairs = nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"), None
     large = nodes.where(F.col("held") > SMALL)
     while not large.isEmpty():
-        pivots = large.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("pivot"))
+        pivots = large.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
         pivots = pivots.join(sets.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
         members = cut_lineage(large.join(pivots, "node").join(sets.select("doc_id", "tokens"), "doc_id")
                               .withColumn("agreed", _agreed("tokens", "pivot_tokens")).where("doc_id <> pivot")
-                              .select("doc_id", "pivot", "node", "held", "agreed", "tokens"))
+                              .select("doc_id", "pivot", "tree", "node", "held", "agreed", "tokens"))
         linked = members.where(F.col("agreed") >= LEAST_AGREED).select(
             F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
         pairs = linked if pairs is None else pairs.unionByName(linked)
@@ -88,8 +90,8 @@ def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
             F.sequence(F.lit(1), F.col("more")),
             lambda step: F.get("tokens", F.pmod(F.xxhash64("node", branch, step), F.lit(TOKENS)).cast("int")))))
         nodes = cut_lineage(_shared(members.where(F.col("agreed") < SETTLED).withColumn("more", F.greatest(more, F.lit(1)))
-                                    .select("doc_id", F.explode(paths).alias("node"))))
-        small = small.unionByName(nodes.where(F.col("held") <= SMALL).select("node", "doc_id"))
+                                    .select("doc_id", "tree", F.explode(paths).alias("node"))))
+        small = small.unionByName(nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"))
         large = nodes.where(F.col("held") > SMALL)
     return small, pairs
 
@@ -99,8 +101,8 @@ def _shared(members: DataFrame) -> DataFrame:
     return members.join(members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "node")
 
 
-def _node_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """doc_id, group and tokens of one node after the other, from rows sorted by node."""
+def _whole_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table, np.ndarray]]:
+    """Tables of whole nodes, and where each begins and ends, from rows sorted by node."""
     rest = None
     for batch in batches:
         table = pa.Table.from_batches([batch])
@@ -108,17 +110,20 @@ def _node_groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray
         nodes = rest.column("node").to_numpy()
         edges = np.flatnonzero(nodes[1:] != nodes[:-1]) + 1
         if len(edges):
-            yield from _cut(rest.slice(0, edges[-1]), np.concatenate([[0], edges]))
+            yield rest.slice(0, edges[-1]), np.concatenate([[0], edges])
             rest = rest.slice(edges[-1])
     if rest is not None and rest.num_rows:
-        yield from _cut(rest, np.array([0, rest.num_rows]))
+        yield rest, np.array([0, rest.num_rows])
 
 
-def _cut(table: pa.Table, edges: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    docs, groups = table.column("doc_id").to_numpy(), table.column("component_id").to_numpy()
-    tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
-    for start, stop in zip(edges, edges[1:]):
-        yield docs[start:stop], groups[start:stop], tokens[start:stop]
+def _sketched_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+    """doc_id, component_id and tokens of one node after the other."""
+    for table, edges in _whole_nodes(batches):
+        docs, groups = table.column("doc_id").to_numpy(), table.column("component_id").to_numpy()
+        tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        nodes = table.column("node").to_numpy()
+        for start, stop in zip(edges, edges[1:]):
+            yield nodes[start:stop], docs[start:stop], groups[start:stop], tokens[start:stop]
 
 
 def _forest(docs: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
@@ -134,42 +139,66 @@ def _forest(docs: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
             yield docs[parent[at]], docs[at]
 
 
-def _apart(docs: np.ndarray, groups: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Pairs of similar members that aren't connected yet."""
-    for at in range(len(docs) - 1):
-        near = ((tokens[at + 1:] == tokens[at]).sum(axis=1) >= LEAST_AGREED) & (groups[at + 1:] != groups[at])
-        for other in docs[at + 1:][near]:
-            yield docs[at], other
+def _name_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, docs, _, tokens in _sketched_nodes(batches):
+        yield _pairs(list(_forest(docs, tokens)))
 
 
-def _name_pairs(connected: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, int]] = []
-        for docs, groups, tokens in _node_groups(batches):
-            found += _apart(docs, groups, tokens) if connected else _forest(docs, tokens)
-            if len(found) > 100_000:
-                yield _pair_batch(found)
-                found = []
-        yield _pair_batch(found)
-    return run
-
-
-def _pair_batch(pairs: list[tuple[int, int]]) -> pa.RecordBatch:
+def _pairs(pairs: list[tuple[int, int]] | np.ndarray) -> pa.RecordBatch:
     ends = np.sort(np.array(pairs, np.int64).reshape(-1, 2), axis=1)
     return pa.RecordBatch.from_arrays([pa.array(ends[:, 0]), pa.array(ends[:, 1])], ["a", "b"])
 
 
-def _candidates(nodes: DataFrame, sets: DataFrame, components: DataFrame | None) -> DataFrame:
-    """Pairs to confirm: a forest for each node, or, given components, all similar pairs across them."""
-    if components is not None:
-        nodes = nodes.join(components, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        apart = nodes.groupBy("node").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-        nodes = nodes.join(apart, "node", "left_semi")
-    else:
-        nodes = nodes.withColumn("component_id", F.col("doc_id"))
-    return (nodes.join(sets.select("doc_id", "tokens"), "doc_id").repartition("node").sortWithinPartitions("node", "doc_id")
-            .select("node", "doc_id", "component_id", "tokens")
-            .mapInArrow(_name_pairs(components is not None), "a long, b long").distinct())
+def _still_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Members that seem similar to one of another component in their node."""
+    for nodes, docs, groups, tokens in _sketched_nodes(batches):
+        similar = np.array([(((tokens == own).sum(axis=1) >= LEAST_AGREED) & (groups != group)).any()
+                            for own, group in zip(tokens, groups)])
+        if similar.any():
+            yield pa.RecordBatch.from_pydict({"node": nodes[similar], "doc_id": docs[similar], "component_id": groups[similar]})
+
+
+def _compare_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between members of one node that belong to different components."""
+    for table, edges in _whole_nodes(batches):
+        for start, stop in zip(edges, edges[1:]):
+            node = table.slice(start, stop - start)
+            docs, groups = node.column("doc_id").to_numpy(), node.column("component_id").to_numpy()
+            sets = list(shingle_sets(node.column("text").combine_chunks()))
+            sizes = np.array([len(found) for found in sets])
+            both = _overlaps(sets)
+            linked = (100 * both >= PERCENT * (sizes[:, None] + sizes - both)) & (groups[:, None] < groups)
+            yield _pairs(docs[np.argwhere(linked)])
+
+
+def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each two of the sets share."""
+    _, names, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    owners, shared = np.repeat(np.arange(len(sets)), [len(found) for found in sets]), counts[names] > 1
+    names, owners, total = names[shared], owners[shared], np.zeros((len(sets), len(sets)))
+    order = np.argsort(names, kind="stable")
+    names, owners = np.unique(names[order], return_inverse=True)[1], owners[order]
+    for at in range(0, names[-1] + 1 if len(names) else 0, 4096):
+        first, last = np.searchsorted(names, [at, at + 4096])
+        held = np.zeros((len(sets), 4096), np.float32)
+        held[owners[first:last], names[first:last] - at] = 1
+        total += held @ held.T
+    return total
+
+
+def _by_node(members: DataFrame, *columns: str) -> DataFrame:
+    return members.select("node", "doc_id", "component_id", *columns).repartition("node").sortWithinPartitions("node", "doc_id")
+
+
+def remaining_links(nodes: DataFrame, sets: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links (a, b) across components, from comparing full sets inside each node."""
+    members = nodes.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
+    apart = members.groupBy("node").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
+    members = members.join(apart, "node", "left_semi").join(sets.select("doc_id", "tokens"), "doc_id")
+    similar = cut_lineage(_by_node(members, "tokens").mapInArrow(_still_apart, "node long, doc_id long, component_id long"))
+    ids = cut_lineage(similar.select("doc_id").distinct())
+    texts = docs.join(sized(ids, ids.count()), "doc_id", "left_semi")
+    return _by_node(similar.join(texts, "doc_id"), "text").mapInArrow(_compare_sets, "a long, b long").distinct()
 
 
 def _confirm(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -214,7 +243,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     Documents are linked if their sets of five-word shingles (A-Z lower-cased) overlap to 75 % or more;
     component_id is the smallest doc_id reachable over links, and that document is kept.  Null and empty texts
     are linked with nothing.  Rows without doc_id have no component and are kept; rows that share a doc_id
-    share a component.  Other columns are not read.
+    are judged each by its own text.  Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
     sketches = cut_lineage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_name string, tokens array<int>"))
@@ -228,14 +257,13 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     sets = first.join(alike.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
 
     nodes, pivot_pairs = _tree_nodes(sets)
-    pairs = _candidates(nodes, sets, None).union(twins)
+    named = _by_node(nodes.where(F.col("tree") < FIRST_TREES).withColumn("component_id", F.col("doc_id"))
+                     .join(sets.select("doc_id", "tokens"), "doc_id"), "tokens").mapInArrow(_name_links, "a long, b long")
+    pairs = named.union(twins)
     pairs = cut_lineage((pairs if pivot_pairs is None else pairs.union(pivot_pairs)).distinct())
     links = cut_lineage(confirmed(pairs, docs))
-    groups = components(links)
-    more = cut_lineage(_candidates(nodes, sets, groups).join(pairs, ["a", "b"], "left_anti"))
-    if not more.isEmpty():
-        links = cut_lineage(links.union(confirmed(more, docs)))
-        groups = components(links)
+    more = cut_lineage(remaining_links(nodes, sets, components(links), docs))
+    groups = components(links.union(more))
 
     named = first.select("set_name", "doc_id").join(groups, "doc_id", "left").select(
         "set_name", F.coalesce("component_id", "doc_id").alias("component_id"))
