@@ -5,18 +5,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.session import cut_lineage
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row index in its low 33 bits
 
 
 def global_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """Number all rows 1..n in ``order`` without funnelling them into one task.
 
-    The rows are range-partitioned and sorted by Spark; each partition's row
+    The rows are range-partitioned and sorted by Spark, and written once, so
+    that counting and numbering see the same partitions; each partition's row
     index comes from ``monotonically_increasing_id`` (partition id in the high
     bits, position in the low bits); partition sizes (one row per partition)
     give each partition's offset.  ``order`` must be a total order.
     """
-    sorted_ = df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id())
+    sorted_ = cut_lineage(df.orderBy(*order).withColumn("_mid", F.monotonically_increasing_id()))
     sorted_ = sorted_.withColumns({
         "_pid": F.shiftright(F.col("_mid"), _LOCAL_BITS),
         "_pos": F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)),

@@ -22,21 +22,6 @@ def task_list(spark: SparkSession, root: str) -> DataFrame:
 
 
 # The director's board: every task whose project and department exist.
-_CARDS_SQL = """
-WITH cards AS (
-  SELECT t.id AS task_id, t.title, t.description, t.status, t.priority, p.name AS project, d.name AS department,
-    u.full_name AS assignee, u.initials AS assignee_initials, t.deadline, t.position, t.created_at,
-    (SELECT count(DISTINCT c.id) FROM comments c WHERE c.task_id = t.id) AS comment_count,
-    (SELECT count(*) FROM attachments a WHERE a.task_id = t.id) AS file_count
-  FROM tasks t JOIN projects p ON p.id = t.project_id JOIN departments d ON d.id = t.department_id
-  LEFT JOIN users u ON u.id = t.assignee_id),
-ranked AS (SELECT *, row_number() OVER (ORDER BY position, created_at DESC, task_id) AS rank FROM cards)
-"""
-
-TASK_LIST_SQL = _CARDS_SQL + """
-SELECT task_id, title, status, priority, project, department, assignee, assignee_initials, deadline,
-  comment_count, file_count, rank FROM ranked
-"""
 
 
 def kanban_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -44,33 +29,11 @@ def kanban_columns(spark: SparkSession, root: str) -> DataFrame:
     return B.kanban_columns(_cards(ws, director(ws)))
 
 
-KANBAN_COLUMNS_SQL = _CARDS_SQL + """
-, cols(status, status_order) AS (VALUES ('Новая', 0), ('Назначена', 1), ('В работе', 2),
-  ('На проверке руководителя', 3), ('На согласовании заместителя', 4), ('На утверждении директора', 5),
-  ('Выполнена', 6), ('Закрыта', 7))
-SELECT c.status, c.status_order::INT AS status_order, count(r.task_id) AS cards
-FROM cols c LEFT JOIN ranked r ON r.status = c.status GROUP BY c.status, c.status_order
-"""
-
-
 def board_facets(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return B.board_facets(_cards(ws, director(ws)))
 
 
-BOARD_FACETS_SQL = _CARDS_SQL + """
-, a AS (SELECT assignee AS value, min(rank) AS k FROM ranked WHERE assignee IS NOT NULL AND assignee <> ''
-        GROUP BY assignee)
-SELECT 'assignee' AS facet, value, row_number() OVER (ORDER BY k)::INT AS rank FROM a
-UNION ALL
-SELECT 'project', value, row_number() OVER (ORDER BY encode(value)::BLOB)::INT
-FROM (SELECT DISTINCT project AS value FROM ranked)
-UNION ALL
-SELECT 'department', value, row_number() OVER (ORDER BY encode(value)::BLOB)::INT
-FROM (SELECT DISTINCT department AS value FROM ranked)
-"""
-
-
 def deadline_flags(spark: SparkSession, root: str) -> DataFrame:
     return B.deadline_flags(workspace(spark, root).tasks, AS_OF)
 
@@ -91,13 +54,6 @@ def board_filter(spark: SparkSession, root: str) -> DataFrame:
     return B.board_filter(ranked, AS_OF, text=FILTER_TEXT).select("task_id", "rank")
 
 
-BOARD_FILTER_SQL = _CARDS_SQL + f"""
-SELECT task_id, rank FROM ranked
-WHERE contains(lower(title || ' ' || description || ' ' || project || ' ' || coalesce(assignee, '')),
-               lower('{FILTER_TEXT}'))
-"""
-
-
 def calendar_window(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return B.calendar_window(ws.tasks, ws.users, director(ws), AS_OF)

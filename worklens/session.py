@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job expects: UTC instants, adaptive execution with skew
@@ -30,8 +33,9 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, if any."""
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names.  A session on one
+    machine that names none gets a temporary one; a cluster must name it."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
@@ -39,18 +43,19 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     if configured:
         spark.sparkContext.setCheckpointDir(configured)
         return spark.sparkContext.getCheckpointDir()
-    return None
+    if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="worklens-checkpoints-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
 
     Iterative jobs call this every round so that a lost executor only costs
-    the current round.  Without a configured ``spark.checkpoint.dir`` the
-    round is only persisted (recomputation still recovers lost partitions).
+    the current round.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df.persist()
+    checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
