@@ -4,11 +4,13 @@ SHA-256 checksums and a manifest written last, and verified restore."""
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.model import ALL_TABLES, SCHEMAS
+from worklens.session import checkpoint_dir, cut_lineage
 from worklens.sources.workspace import Workspace, fill_defaults, read_table, table_path
 
 MANIFEST = "_manifest"
@@ -19,19 +21,15 @@ class SnapshotMismatch(RuntimeError):
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """A fresh folder for job output under the cluster's shared checkpoint
-    folder (or the warehouse folder when none is configured)."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    return f"{base.rstrip('/')}/worklens-{uuid.uuid4().hex}"
+    """A fresh folder for job output under the shared checkpoint folder."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/worklens-{uuid.uuid4().hex}"
 
 
 def _count_written(spark: SparkSession, dest: str, names: list[str]) -> DataFrame:
-    parts = [spark.read.parquet(table_path(dest, n)).select(F.lit(n).alias("table_name"))
-             for n in names]
-    df = parts[0]
-    for p in parts[1:]:
-        df = df.unionByName(p)
-    return df.groupBy("table_name").agg(F.count(F.lit(1)).alias("rows"))
+    """One row per table, also for empty ones."""
+    counts = [spark.read.parquet(table_path(dest, n)).agg(F.count(F.lit(1)).alias("rows"))
+              .select(F.lit(n).alias("table_name"), "rows") for n in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def load_workspace(spark: SparkSession, source: str, dest: str, fmt: str = "parquet",
@@ -46,8 +44,8 @@ def load_workspace(spark: SparkSession, source: str, dest: str, fmt: str = "parq
 
 def _checksums(spark: SparkSession, dest: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.parquet").load(dest))
-    rel = F.regexp_extract(F.col("path"), r"([^/]+\.parquet/[^/]+)$", 1)
+             .load(dest).where(~F.col("path").contains(f"/{MANIFEST}/") & ~F.col("path").rlike(r"/[_.][^/]*$")))
+    rel = F.regexp_extract(F.col("path"), r"([^/]+/[^/]+)$", 1)
     return files.select(rel.alias("file"), F.sha2(F.col("content"), 256).alias("sha256"))
 
 
@@ -60,8 +58,9 @@ def export_snapshot(ws: Workspace, dest: str, tables: list[str] | None = None) -
     for n in names:
         ws.table(n).write.mode("errorifexists").parquet(table_path(dest, n))
     counts = _count_written(spark, dest, names)
-    sums = _checksums(spark, dest).withColumn("table_name", F.regexp_extract("file", r"^([^/]+)\.parquet/", 1))
-    manifest = sums.join(counts, "table_name", "left")
+    # Hashed where the files are; only the short list of names and sums is gathered into one file.
+    sums = cut_lineage(_checksums(spark, dest)).withColumn("table_name", F.regexp_extract("file", r"^([^/]+)\.parquet/", 1))
+    manifest = counts.join(sums, "table_name", "left")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{dest.rstrip('/')}/{MANIFEST}")
     return spark.read.json(f"{dest.rstrip('/')}/{MANIFEST}").select("table_name", "rows").distinct()
 
@@ -75,11 +74,15 @@ def restore_snapshot(spark: SparkSession, source: str) -> tuple[Workspace, DataF
     try:
         diff = (manifest.join(actual, "file", "full_outer")
                 .where(F.col("sha256").isNull() | F.col("actual").isNull() | (F.col("sha256") != F.col("actual")))
-                .select("file").limit(20).collect())
+                .select("file"))
+        bad = diff.count()
     except Exception as err:  # a damaged file can fail the storage layer's own check first
         raise SnapshotMismatch(f"snapshot files cannot be read: {str(err).splitlines()[0]}") from err
-    if diff:
-        raise SnapshotMismatch("snapshot files do not match the manifest: " + ", ".join(r["file"] for r in diff))
+    if bad:
+        report = f"{scratch_root(spark)}/mismatches"
+        diff.write.parquet(report)
+        named = ", ".join(r["file"] for r in diff.orderBy("file").limit(20).collect())
+        raise SnapshotMismatch(f"{bad} snapshot files do not match the manifest (all listed in {report}): {named}")
     names = [r["table_name"] for r in manifest.select("table_name").distinct().collect()]
     tables = {n: spark.read.schema(SCHEMAS[n]).parquet(table_path(source, n)) for n in names}
     ws = Workspace(spark, None, tables=tables)
