@@ -43,7 +43,7 @@ def check_constraints(ws: Workspace, tables: list[str] | None = None) -> DataFra
     for t, c, parent in FOREIGN_KEYS:
         if t in names:
             keys = ws.table(parent).select(F.col("id").alias("_k")).distinct()
-            refs = ws.table(t).where(F.col(c).isNotNull()).select(F.col(c).alias("_v"))
+            refs = ws.table(t).where(F.col(c).isNotNull()).select(F.col(c).alias("_v")).distinct()
             orphans = refs.join(keys, refs["_v"] == keys["_k"], "left_anti")
             parts.append(_violations(orphans, t, c, "fk", F.col("_v")))
     return reduce(DataFrame.unionByName, parts).distinct()
@@ -65,13 +65,13 @@ def migrate_legacy_tasks(tasks: DataFrame) -> DataFrame:
 def deletable_departments(departments: DataFrame, users: DataFrame, tasks: DataFrame) -> DataFrame:
     """Departments no user and no task points at."""
     used = (users.select(F.col("department_id").alias("id"))
-            .unionByName(tasks.select(F.col("department_id").alias("id"))).where(F.col("id").isNotNull()))
+            .unionByName(tasks.select(F.col("department_id").alias("id"))).where(F.col("id").isNotNull()).distinct())
     return departments.join(used, "id", "left_anti").select(F.col("id").alias("department_id"), "name")
 
 
 def deletable_projects(projects: DataFrame, tasks: DataFrame) -> DataFrame:
     """Projects no task uses, whatever anyone's scope."""
-    used = tasks.select(F.col("project_id").alias("id"))
+    used = tasks.select(F.col("project_id").alias("id")).distinct()
     return projects.join(used, "id", "left_anti").select(F.col("id").alias("project_id"), "name")
 
 

@@ -19,12 +19,14 @@ def like_pattern(q: str) -> str:
     i = 0
     while i < len(q):
         ch = q[i]
-        if ch == "\\" and i + 1 < len(q):
+        if ch == "\\" and i + 1 == len(q):
+            return "%" + "".join(out) + "\\%"  # it makes the closing wildcard literal
+        if ch == "\\":
             nxt = q[i + 1]
             out.append("\\" + nxt if nxt in "%_\\" else nxt)
             i += 2
             continue
-        out.append("\\\\" if ch == "\\" else ch)
+        out.append(ch)
         i += 1
     return "%" + "".join(out) + "%"
 

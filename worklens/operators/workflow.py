@@ -74,7 +74,9 @@ def patch_commands(requests: DataFrame, users: DataFrame) -> DataFrame:
     v = F.col("v")
     actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("a_role"),
                           F.col("department_id").alias("a_dept"), F.col("status").alias("a_status"))
-    bad = ~VR.digits(F.col("entity_id")) | (F.size(VR.failures(VR.task_patch_rules())) > 0)
+    position = json_long(v, "position")
+    bad = (~VR.digits(F.col("entity_id")) | (F.size(VR.failures(VR.task_patch_rules())) > 0)
+           | F.coalesce(position != position.try_cast("int"), position.isNotNull()))
     keys = ["title", "description", "priority", "status", "deadline", "position", "assigneeId"]
     present = F.array_compact(F.array(*[F.when(json_has(v, k), F.lit(k)) for k in keys]))
     r = r.select(
@@ -84,7 +86,7 @@ def patch_commands(requests: DataFrame, users: DataFrame) -> DataFrame:
         VR.trimmed("description").alias("p_description"), VR.trimmed("priority").alias("p_priority"),
         VR.trimmed("status").alias("p_status"),
         F.when(is_iso_utc_instant(VR.trimmed("deadline")), F.to_timestamp(VR.trimmed("deadline"))).alias("p_deadline"),
-        json_long(v, "position").cast("int").alias("p_position"))
+        position.try_cast("int").alias("p_position"))
     return r.join(actors, "actor_id", "left")
 
 

@@ -123,4 +123,5 @@ def maintain_sessions(spark: SparkSession, root: str) -> DataFrame:
     from worklens.operators.sessions import maintain_sessions as run
 
     ws = workspace(spark, root)
-    return run(ws.api_requests, ws.user_sessions, ws.users)
+    logged = ws.api_requests.agg(F.max("received_at")).first()[0]
+    return run(ws.api_requests, ws.user_sessions, ws.users, logged and f"{logged:%Y-%m-%dT%H:%M:%S.%f}Z")

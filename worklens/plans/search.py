@@ -14,21 +14,3 @@ SEARCH_TEXT = "ОТЧЁТ"
 def global_search(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return S.global_search(ws.tasks, ws.comments, ws.projects, ws.users, director(ws), SEARCH_TEXT)
-
-
-GLOBAL_SEARCH_SQL = f"""
-WITH hits AS (
-  SELECT 'task' AS type, 0 AS t, id::VARCHAR AS id, title AS label, description AS context FROM tasks
-  WHERE title ILIKE '%{SEARCH_TEXT}%' OR description ILIKE '%{SEARCH_TEXT}%'
-  UNION ALL
-  SELECT DISTINCT 'comment', 1, c.id::VARCHAR, left(c.body, 120), t.title FROM comments c JOIN tasks t ON t.id = c.task_id
-  WHERE c.body ILIKE '%{SEARCH_TEXT}%'
-  UNION ALL
-  SELECT 'project', 2, id::VARCHAR, name, description FROM projects
-  WHERE name ILIKE '%{SEARCH_TEXT}%' OR description ILIKE '%{SEARCH_TEXT}%'
-  UNION ALL
-  SELECT 'user', 3, id::VARCHAR, full_name, position FROM users
-  WHERE full_name ILIKE '%{SEARCH_TEXT}%' OR position ILIKE '%{SEARCH_TEXT}%'),
-r AS (SELECT *, row_number() OVER (ORDER BY t, id COLLATE "C")::INT AS rank FROM hits)
-SELECT type, id, label, context, rank FROM r WHERE rank <= 30
-"""
