@@ -248,11 +248,10 @@ def _typed(df: pd.DataFrame) -> pd.DataFrame:
     """Give the fold's records the column types of COMMAND_SCHEMA."""
     cols = [c.split(" ")[0] for c in COMMAND_SCHEMA.split(", ")]
     df = df.reindex(columns=cols)
-    for c in ("received_at", "deadline"):
-        df[c] = pd.to_datetime(df[c])
+    df["received_at"] = pd.to_datetime(df["received_at"])
     ints = ("request_id", "task_id", "code", "return_count", "version", "position")
     for c in cols:
-        if c in ("received_at", "deadline", "fields"):
+        if c in ("received_at", "fields"):
             continue
         values = df[c].astype(object)
         if c in ints:
@@ -281,9 +280,13 @@ def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame,
                         *[F.col(c).alias("s_" + c) for c in STATE_COLUMNS])
     cmds = cmds.join(snap, "task_id", "left").withColumn("s_exists", F.coalesce("s_exists", F.lit(False)))
     keyed = cmds.withColumn("_key", F.coalesce(F.col("task_id"), -F.col("request_id")))
+    # Deadlines travel as text: the fold only passes them on, and pandas knows no dates after 2262.
+    keyed = keyed.withColumns({c: F.col(c).cast("string") for c in ("p_deadline", "s_deadline")})
     # One shuffle by task; each partition is then folded in request order.
     ordered = keyed.repartition("_key").sortWithinPartitions("_key", "received_at", "request_id")
-    return ordered.mapInPandas(lambda it: _fold_partition(it, sequential), COMMAND_SCHEMA)
+    folded = ordered.mapInPandas(lambda it: _fold_partition(it, sequential),
+                                 COMMAND_SCHEMA.replace("deadline timestamp", "deadline string"))
+    return folded.withColumn("deadline", F.col("deadline").cast("timestamp"))
 
 
 def _json_literal(c):
