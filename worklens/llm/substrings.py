@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from worklens.llm import words
 
 LENGTH = 13
-FOUND = "doc_id long, places array<int>"
+FOUND = "doc_id long, place int"
 ASKED = "part int, settled boolean, docs array<long>, places array<int>, keys array<long>"
 
 
@@ -76,16 +76,12 @@ def _ask(parts: int, keys: np.ndarray, docs: np.ndarray, places: np.ndarray, ear
                 ["part", "settled", "docs", "places", "keys"])
 
 
-def _by_document(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
-    order = np.lexsort((places, docs))
-    docs, places = docs[order], places[order]
-    owners, counts = np.unique(docs, return_counts=True)
-    return pa.RecordBatch.from_arrays([pa.array(owners, pa.int64()), _lists(places, np.cumsum(counts), pa.int32())],
-                                      ["doc_id", "places"])
+def _found(docs: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(docs, pa.int64()), pa.array(places, pa.int32())], ["doc_id", "place"])
 
 
 def _answer(earlier: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """All keys of a part come together here; places whose key is shared come out, by document."""
+    """All keys of a part come together here; places whose key is shared come out."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         asked: list[tuple[np.ndarray, ...]] = []
         for batch in batches:
@@ -93,7 +89,7 @@ def _answer(earlier: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
                 rows = batch.filter(pc.equal(batch.column("settled"), settled))
                 docs, places, keys = (rows.column(name).flatten().to_numpy(zero_copy_only=False) for name in ("docs", "places", "keys"))
                 if settled and len(docs):
-                    yield _by_document(docs, places)
+                    yield _found(docs, places)
                 elif len(docs):
                     asked.append((docs, places, keys))
         if asked:
@@ -101,14 +97,14 @@ def _answer(earlier: bool) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.R
             first, several = _first_holders(keys, docs)
             chosen = docs != first if earlier else several
             if chosen.any():
-                yield _by_document(docs[chosen], places[chosen])
+                yield _found(docs[chosen], places[chosen])
     return run
 
 
 def _shared(asked: DataFrame, parts: int, earlier: bool) -> DataFrame:
     """doc_id and the places whose key other documents (``earlier``: smaller ones) hold too."""
     answers = asked.repartitionById(parts, F.col("part")).mapInArrow(_answer(earlier), FOUND)
-    return answers.groupBy("doc_id").agg(F.flatten(F.collect_list("places")).alias("places"))
+    return answers.groupBy("doc_id").agg(F.collect_list("place").alias("places"))
 
 
 def _anchors(length: int, parts: int) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
