@@ -76,7 +76,8 @@ def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     small, pairs = nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"), None
     large = nodes.where(F.col("held") > SMALL)
     while not large.isEmpty():
-        pivots = large.groupBy("node").agg(F.min_by("doc_id", F.xxhash64("doc_id")).alias("pivot"))
+        # The oldest member is most often the one that the others were copied from, and so the closest to all.
+        pivots = large.groupBy("node").agg(F.min("doc_id").alias("pivot"))
         pivots = pivots.join(sets.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
         members = cut_lineage(large.join(pivots, "node").join(sets.select("doc_id", "tokens"), "doc_id")
                               .withColumn("agreed", _agreed("tokens", "pivot_tokens")).where("doc_id <> pivot")
