@@ -99,9 +99,9 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
 def _predictor(model: Model) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [predict(model, text.as_py()) for text in batch.column("text")]
-            columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
-            names = [name for name in batch.schema.names if name != "text"]
+            found = [predict(model, text.as_py()) for text in batch.column("_read")]
+            columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "_read"]
+            names = [name for name in batch.schema.names if name != "_read"]
             kinds = (pa.string(), pa.float64(), pa.bool_())
             yield pa.RecordBatch.from_arrays(
                 columns + [pa.array([row[i] for row in found], kind) for i, kind in enumerate(kinds)],
@@ -112,11 +112,13 @@ def _predictor(model: Model) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.D
 def identify(docs: DataFrame, model: Model, keep: list[str]) -> DataFrame:
     """Columns ``keep`` of ``docs``, and the language of ``text``: lang_pred, score and ambiguous.
 
-    Texts that are null or hold no letter are ``und`` with score 0.  Only the text decides.
+    Texts that are null or hold no letter are ``und`` with score 0.  Only the text decides.  Columns of ``keep``
+    named like the three new ones are left out.
     """
+    keep = [name for name in keep if name not in ("lang_pred", "score", "ambiguous")]
     kept = docs.select(*keep)
     fields = ", ".join(f"`{name}` {kind}" for name, kind in kept.dtypes)
-    return docs.select(*keep, F.col("text").alias("text")).mapInArrow(_predictor(model), f"{fields}, {SCHEMA}")
+    return docs.select(*keep, F.col("text").alias("_read")).mapInArrow(_predictor(model), f"{fields}, {SCHEMA}")
 
 
 def held_out() -> Column:
