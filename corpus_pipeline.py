@@ -14,10 +14,13 @@ from worklens.llm import benchmarks, credentials, language_id, mixing, near_dupl
 from worklens.session import checkpoint_dir
 
 
+DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents in a language; those without a letter go."""
     found = language_id.identify(docs, language_id.learn(docs), docs.columns)
-    return found.where(found.lang_pred != language_id.UNDETERMINED).select(docs.columns)
+    return found.where(found.lang_pred != language_id.UNDETERMINED).select(*DOCUMENT)
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
