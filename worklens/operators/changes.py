@@ -2,8 +2,8 @@
 
 Every job takes the snapshot tables and the log, judges each distinct
 request against the snapshot (first failure wins, as the API answered it),
-and returns one outcome row per request; ``apply_*`` helpers turn accepted
-requests into new table versions.  New rows take ids derived from the
+and returns one outcome row per request with the new version of every table
+that the accepted requests change.  New rows take ids derived from the
 request id, so a rerun produces the same ids.
 """
 
@@ -24,16 +24,31 @@ from worklens.model import (
 from worklens.operators import validation as VR
 from worklens.operators.access import MANAGING_ROLES, TOP_ROLES
 from worklens.operators.hierarchy import task_descendants
+from worklens.operators.workflow import submitted_fields
+from worklens.session import cut_lineage
 from worklens.sources.request_log import requests_for
 
 
-
 @dataclass
 class Judged:
-    """Outcome per request plus the new table versions it implies."""
+    """Outcome per request, and the new version of each changed table by its name."""
 
     outcomes: DataFrame
-    tables: dict
+    tables: dict[str, DataFrame]
+
+
+def with_notifications(notifications: DataFrame, new: DataFrame) -> DataFrame:
+    """Append unread notifications to the table.
+
+    ``new`` has request_id, place (0 or 1, for the two people one request can notify), actor_id, user_id,
+    task_id, type, message and created_at.  Nobody is notified of their own request.
+    """
+    base = notifications.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    rows = (new.where(F.col("user_id").isNotNull() & ~F.col("user_id").eqNullSafe(F.col("actor_id")))
+            .crossJoin(F.broadcast(base))
+            .select((F.col("_base") + 2 * F.col("request_id") + F.col("place")).alias("id"), "user_id", "task_id", "type",
+                    "message", F.lit(None).cast("timestamp").alias("read_at"), "created_at"))
+    return notifications.unionByName(rows)
 
 
 def with_actor(r: DataFrame, users: DataFrame) -> DataFrame:
@@ -80,7 +95,7 @@ def validate_task_create_requests(requests: DataFrame) -> DataFrame:
 
 
 def create_tasks(requests: DataFrame, users: DataFrame, projects: DataFrame, departments: DataFrame,
-                 boards: DataFrame, tasks: DataFrame | None = None) -> Judged:
+                 boards: DataFrame, tasks: DataFrame, notifications: DataFrame) -> Judged:
     """Judge task creations; accepted ones become tasks NEW at stage Director."""
     r = with_actor(requests_for(requests, "POST", "/api/tasks"), users)
     r = r.withColumn("_bad", F.size(VR.failures(VR.task_create_rules())) > 0)
@@ -113,36 +128,35 @@ def create_tasks(requests: DataFrame, users: DataFrame, projects: DataFrame, dep
         otherwise=201,
     )
     judged = r.withColumn("code", code)
-    outcomes = judged.select("request_id", "code")
-    tables = {}
-    if tasks is not None:
-        base = tasks.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
-        acc = judged.where(F.col("code") == 201).crossJoin(F.broadcast(base))
-        new = acc.select(
-            (F.col("_base") + F.col("request_id")).alias("id"), F.lit(None).cast("long").alias("parent_task_id"),
-            F.col("board").alias("board_id"), F.col("proj").alias("project_id"), F.col("dept").alias("department_id"),
-            VR.trimmed("title").alias("title"), F.coalesce(VR.trimmed("description"), F.lit("")).alias("description"),
-            F.col("actor_id").alias("creator_id"), F.col("assignee").alias("assignee_id"),
-            json_string(F.col("v"), "priority").alias("priority"), F.lit(NEW).alias("status"),
-            F.lit(STAGE_DIRECTOR).alias("current_stage"), F.lit(None).cast("string").alias("return_reason"),
-            F.lit(0).alias("return_count"), F.col("received_at").alias("stage_started_at"),
-            F.to_timestamp(VR.trimmed("deadline")).alias("deadline"), F.lit(0).alias("position"),
-            F.lit(1).alias("version"), F.col("received_at").alias("created_at"),
-            F.col("received_at").alias("updated_at"))
-        tables["tasks"] = tasks.unionByName(new)
-        notes = acc.select(
-            F.col("request_id"), (F.col("_base") + F.col("request_id")).alias("task_id"), "actor_id", "received_at",
-            F.explode(F.array_distinct(F.filter(F.array("assignee", "actor_id"), lambda x: x.isNotNull())))
-            .alias("user_id"), VR.trimmed("title").alias("title"))
-        tables["notifications_new"] = notes.where(F.col("user_id") != F.col("actor_id")).select(
-            "user_id", "task_id", F.lit("assigned").alias("type"),
-            F.format_string(MESSAGES["task_created"], F.col("title")).alias("message"),
-            F.col("received_at").alias("created_at"))
-    return Judged(outcomes, tables)
-
-
-def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
-    """Judge partial task updates against the snapshot (each alone)."""
+    base = tasks.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    accepted = judged.where(F.col("code") == 201).crossJoin(F.broadcast(base))
+    task_id = F.col("_base") + F.col("request_id")
+    new = accepted.select(
+        task_id.alias("id"), F.lit(None).cast("long").alias("parent_task_id"),
+        F.col("board").alias("board_id"), F.col("proj").alias("project_id"), F.col("dept").alias("department_id"),
+        VR.trimmed("title").alias("title"), F.coalesce(VR.trimmed("description"), F.lit("")).alias("description"),
+        F.col("actor_id").alias("creator_id"), F.col("assignee").alias("assignee_id"),
+        VR.trimmed("priority").alias("priority"), F.lit(NEW).alias("status"),
+        F.lit(STAGE_DIRECTOR).alias("current_stage"), F.lit(None).cast("string").alias("return_reason"),
+        F.lit(0).alias("return_count"), F.col("received_at").alias("stage_started_at"),
+        F.to_timestamp(VR.trimmed("deadline")).alias("deadline"), F.lit(0).alias("position"),
+        F.lit(1).alias("version"), F.col("received_at").alias("created_at"),
+        F.col("received_at").alias("updated_at"))
+    # The creator sent the request, so only the assignee is left to notify.
+    notes = accepted.select(
+        "request_id", F.lit(0).alias("place"), "actor_id", F.col("assignee").alias("user_id"), task_id.alias("task_id"),
+        F.lit("assigned").alias("type"), F.format_string(MESSAGES["task_created"], VR.trimmed("title")).alias("message"),
+        F.col("received_at").alias("created_at"))
+    return Judged(judged.select("request_id", "code"),
+                  {"tasks": tasks.unionByName(new), "notifications": with_notifications(notifications, notes)})
+
+
+def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame, history: DataFrame,
+                notifications: DataFrame) -> Judged:
+    """Judge partial task updates against the snapshot (each alone).
+
+    Several accepted updates of one task name the same version, so the first received is the one applied.
+    """
     r = with_actor(requests_for(requests, "PATCH", "/api/tasks/{id}"), users)
     r = with_task(r, tasks)
     bad = (~VR.digits(F.col("entity_id")) | (F.size(VR.failures(VR.task_patch_rules())) > 0))
@@ -165,13 +179,45 @@ def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> Judg
         otherwise=200,
     )
     judged = r.withColumn("code", code)
-    return Judged(judged.select("request_id", "code"), {"accepted": judged.where(F.col("code") == 200)})
+    deadline = F.to_timestamp(VR.trimmed("deadline"))
+    # A position that the column can't hold leaves the old one.
+    values = {"title": VR.trimmed("title"), "description": VR.trimmed("description"), "priority": VR.trimmed("priority"),
+              "status": VR.trimmed("status"), "deadline": deadline, "position": json_long(F.col("v"), "position").try_cast("int")}
+    sent = F.array_compact(F.array(*[F.when(json_has(F.col("v"), key), F.lit(key)) for key in values]))
+    first = (judged.where(F.col("code") == 200)
+             .select("task_id", "request_id", "received_at", "actor_id", sent.alias("fields"),
+                     *[value.alias(key) for key, value in values.items()])
+             .groupBy("task_id").agg(F.min(F.struct("received_at", "request_id", "actor_id", "fields", *values)).alias("p")))
+    joined = tasks.join(first.withColumnRenamed("task_id", "id"), "id", "left")
+    changed = {key: F.coalesce(F.col(f"p.{key}"), F.col(key)) for key in values if key != "deadline"} | {
+        "deadline": F.when(F.array_contains("p.fields", "deadline"), F.col("p.deadline")).otherwise(F.col("deadline")),
+        "version": F.when(F.col("p").isNotNull(), F.col("version") + 1).otherwise(F.col("version")),
+        "updated_at": F.coalesce("p.received_at", "updated_at")}
+    new_tasks = joined.select(*[changed[name].alias(name) if name in changed else F.col(name) for name in tasks.columns])
+
+    applied = joined.where(F.col("p").isNotNull()).select(
+        "p.*", F.col("id").alias("task_id"), "assignee_id", changed["title"].alias("task_title"))
+    base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    entries = applied.crossJoin(F.broadcast(base)).select(
+        (F.col("_base") + F.col("request_id")).alias("id"), "task_id", F.col("actor_id").alias("user_id"),
+        F.lit("updated").alias("action"), submitted_fields(F.col("fields")).alias("changes"),
+        F.col("received_at").alias("created_at"))
+    notes = applied.where(F.array_contains("fields", "deadline")).select(
+        "request_id", F.lit(0).alias("place"), "actor_id", F.col("assignee_id").alias("user_id"), "task_id",
+        F.lit("deadline").alias("type"),
+        F.when(F.col("deadline").isNull(), F.format_string(MESSAGES["deadline_cleared"], F.col("task_title")))
+        .otherwise(F.format_string(MESSAGES["deadline_set"], F.col("task_title"))).alias("message"),
+        F.col("received_at").alias("created_at"))
+    return Judged(judged.select("request_id", "code"), {
+        "tasks": new_tasks, "task_history": history.unionByName(entries),
+        "notifications": with_notifications(notifications, notes)})
 
 
 # ------------------------------------------------------------------ comments and checklists
 
-def apply_comment_changes(requests: DataFrame, comments: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
-    """Judge comment additions, edits and deletions; build the new comments."""
+def apply_comment_changes(requests: DataFrame, comments: DataFrame, tasks: DataFrame, users: DataFrame,
+                          notifications: DataFrame) -> Judged:
+    """Judge comment additions, edits and deletions; assignee and creator of a task hear of new comments."""
     add = requests_for(requests, "POST", "/api/tasks/{id}/comments").withColumn("op", F.lit("add"))
     edit = requests_for(requests, "PATCH", "/api/tasks/{id}/comments/{commentId}").withColumn("op", F.lit("edit"))
     drop = requests_for(requests, "DELETE", "/api/tasks/{id}/comments/{commentId}").withColumn("op", F.lit("delete"))
@@ -203,7 +249,12 @@ def apply_comment_changes(requests: DataFrame, comments: DataFrame, tasks: DataF
             .join(last_edit.withColumnRenamed("comment_id", "id"), "id", "left")
             .withColumn("body", F.coalesce(F.col("_new_body"), F.col("body"))).drop("_new_body"))
     new_comments = kept.unionByName(added)
-    return Judged(judged.select("request_id", "code"), {"comments": new_comments, "accepted_adds": added})
+    people = F.array_distinct(F.array_compact(F.array("t_assignee", "t_creator")))
+    notes = ok.where(F.col("op") == "add").select(
+        "request_id", "actor_id", "task_id", F.lit("comment").alias("type"), F.lit(MESSAGES["comment"]).alias("message"),
+        F.col("received_at").alias("created_at"), F.posexplode(people).alias("place", "user_id"))
+    return Judged(judged.select("request_id", "code"),
+                  {"comments": new_comments, "notifications": with_notifications(notifications, notes)})
 
 
 def append_checklist_items(requests: DataFrame, items: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
@@ -340,28 +391,28 @@ def apply_board_changes(requests: DataFrame, boards: DataFrame, projects: DataFr
 
 # ------------------------------------------------------------------ deletions and files
 
-def delete_task_subtrees(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
+def delete_task_subtrees(requests: DataFrame, tasks: DataFrame, users: DataFrame,
+                         dependants: dict[str, DataFrame]) -> Judged:
     """Accepted task deletions remove whole subtrees; each removed task is
-    attributed to the earliest accepted request whose subtree holds it."""
+    attributed to the earliest accepted request whose subtree holds it.
+
+    ``dependants`` are the tables with a task_id by name; rows of removed tasks leave them.  With attachments among
+    them, the result also has removed_files, the stored names to erase.
+    """
     r = with_task(with_actor(requests_for(requests, "DELETE", "/api/tasks/{id}"), users), tasks)
     r = r.withColumn("code", _code((~_active(), 401), (~F.col("a_role").isin(*MANAGING_ROLES), 403),
                                    (F.col("t_id").isNull(), 404), (~in_scope(), 403), otherwise=204))
     acc = r.where(F.col("code") == 204).select(F.col("task_id").alias("root_id"), "request_id", "received_at")
     under = task_descendants(tasks, acc.select("root_id"))
-    removed = (under.join(acc, "root_id").groupBy("task_id")
-               .agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
-               .select("task_id", F.col("_first.request_id").alias("request_id")))
-    return Judged(removed, {"outcomes": r.select("request_id", "code")})
-
-
-def remove_task_rows(tables: dict, removed: DataFrame) -> dict:
-    """Drop rows of removed tasks from the dependent tables."""
-    ids = removed.select("task_id").distinct()
-    out = {}
-    for name, df in tables.items():
-        key = "id" if name == "tasks" else "task_id"
-        out[name] = df.join(ids.withColumnRenamed("task_id", key), key, "left_anti")
-    return out
+    removed = cut_lineage(under.join(acc, "root_id").groupBy("task_id")
+                          .agg(F.min(F.struct("received_at", "request_id")).alias("_first"))
+                          .select("task_id", F.col("_first.request_id").alias("request_id")))
+    ids = removed.select("task_id")
+    tables = {name: table.join(ids, "task_id", "left_anti").select(table.columns) for name, table in dependants.items()}
+    tables["tasks"] = tasks.join(ids.withColumnRenamed("task_id", "id"), "id", "left_anti")
+    if "attachments" in dependants:
+        tables["removed_files"] = dependants["attachments"].join(ids, "task_id", "left_semi").select("stored_name")
+    return Judged(removed, tables)
 
 
 def delete_attachments(requests: DataFrame, attachments: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
@@ -382,10 +433,14 @@ def delete_attachments(requests: DataFrame, attachments: DataFrame, tasks: DataF
     return Judged(out, {"attachments": attachments.join(gone, "stored_name", "left_anti")})
 
 
-SAFE_NAME = r"[^a-zA-Zа-яА-Я0-9._-]"
+def safe_file_name(name: Column) -> Column:
+    """The first 180 UTF-16 units of a name, with anything but plain letters, digits, dots and dashes as ``_``."""
+    kept = F.regexp_replace(name, r"[^a-zA-Zа-яА-Я0-9._\x{10000}-\x{10FFFF}-]", "_")
+    # Characters beyond the first plane take two units; the blank stands for the second until the name is cut.
+    return F.replace(F.substring(F.regexp_replace(kept, r"[\x{10000}-\x{10FFFF}]", "_ "), 1, 180), F.lit(" "), F.lit(""))
 
 
-def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
+def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame, attachments: DataFrame) -> Judged:
     """Judge uploads by declared type and size and by task access."""
     r = with_task(with_actor(requests_for(requests, "POST", "/api/files/tasks/{taskId}"), users), tasks)
     unusable = F.size(VR.failures(VR.upload_rules())) > 0
@@ -399,7 +454,7 @@ def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame)
         otherwise=201,
     )
     name = json_string(F.col("v"), "originalName")
-    safe = F.regexp_replace(F.substring(name, 1, 180), SAFE_NAME, "_")
+    safe = safe_file_name(name)
     judged = r.withColumn("code", code)
     out = judged.select("request_id", "code", F.when(F.col("code") == 201, safe).alias("safe_name"))
     rows = judged.where(F.col("code") == 201).select(
@@ -408,13 +463,14 @@ def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame)
         F.concat(F.format_string("00000000-0000-4000-a000-%012x", F.col("request_id")), F.lit("-"), safe)
         .alias("stored_name"), mime.alias("mime_type"), size.alias("size_bytes"),
         F.col("received_at").alias("created_at"))
-    return Judged(out, {"attachments_new": rows})
+    return Judged(out, {"attachments": attachments.unionByName(rows)})
 
 
 # ------------------------------------------------------------------ users and departments
 
-def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame) -> Judged:
-    """Judge user deletions against the delete guard and blocking references."""
+def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame, sessions: DataFrame,
+                 notifications: DataFrame) -> Judged:
+    """Judge user deletions against the delete guard and blocking references; sessions and notifications go too."""
     r = with_actor(requests_for(requests, "DELETE", "/api/users/{id}"), users)
     d = deletable.select(F.col("user_id").alias("entity_id"), "guard_ok", "blocked_by_ref")
     r = r.join(d, "entity_id", "left")
@@ -429,8 +485,11 @@ def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame) ->
     )
     judged = r.withColumn("code", code)
     gone = judged.where(F.col("code") == 204).select(F.col("entity_id").alias("id")).distinct()
-    return Judged(judged.select("request_id", "code"), {"users": users.join(gone, "id", "left_anti"),
-                                                         "deleted_ids": gone})
+    owned = gone.withColumnRenamed("id", "user_id")
+    return Judged(judged.select("request_id", "code"), {
+        "users": users.join(gone, "id", "left_anti"),
+        "user_sessions": sessions.join(owned, "user_id", "left_anti"),
+        "notifications": notifications.join(owned, "user_id", "left_anti")})
 
 
 def append_departments(requests: DataFrame, departments: DataFrame, users: DataFrame) -> Judged:
@@ -443,8 +502,10 @@ def append_departments(requests: DataFrame, departments: DataFrame, users: DataF
              .select(F.col("_f.received_at").alias("received_at"), F.col("_f.request_id").alias("request_id"), "name"))
     top = departments.agg(F.coalesce(F.max("sort_order"), F.lit(0)).alias("_m"))
     ranked = global_rank(first, [F.col("received_at").asc(), F.col("request_id").asc()], "_n").crossJoin(F.broadcast(top))
-    out = ranked.select("request_id", "name", (F.col("_m") + F.col("_n")).cast("int").alias("sort_order"))
-    return Judged(out, {})
+    out = ranked.select("request_id", "name", (F.col("_m") + F.col("_n")).cast("int").alias("sort_order"), "received_at")
+    rows = out.select(F.format_string("00000000-0000-4000-b000-%012x", F.col("request_id")).alias("id"), "name", "sort_order",
+                      F.col("received_at").alias("created_at"))
+    return Judged(out.drop("received_at"), {"departments": departments.unionByName(rows)})
 
 
 def delete_departments(requests: DataFrame, departments: DataFrame, users: DataFrame, tasks: DataFrame) -> Judged:
@@ -471,11 +532,7 @@ def mark_notifications_read(requests: DataFrame, notifications: DataFrame, users
     first = applied.groupBy(F.col("nid").alias("id")).agg(F.min("received_at").alias("_first"))
     new = (notifications.join(first, "id", "left")
            .withColumn("read_at", F.coalesce(F.col("read_at"), F.col("_first"))).drop("_first"))
-    receipts = (with_actor(requests_for(requests, "PATCH", "/api/notifications/{id}/read"), users)
-                .join(applied.select("request_id", F.lit(204).alias("code")), "request_id", "left")
-                .select("request_id", F.coalesce(F.col("code"), F.lit(404)).alias("code")))
-    return Judged(new.select(F.col("id").alias("notification_id"), "read_at"),
-                  {"notifications": new, "receipts": receipts})
+    return Judged(new.select(F.col("id").alias("notification_id"), "read_at"), {"notifications": new})
 
 
 def seed_missing_departments(departments: DataFrame, seed: DataFrame) -> DataFrame:

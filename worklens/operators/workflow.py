@@ -12,7 +12,7 @@ step only walks the small rule table below.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import is_iso_utc_instant, json_has, json_is_null, json_long, json_string
@@ -295,6 +295,16 @@ def _json_literal(c):
     return F.regexp_extract(wrapped, r'^\{"x":(.*)\}$', 1)
 
 
+def submitted_fields(fields: Column) -> Column:
+    """JSON object of the submitted task fields, with values from the columns of the same names."""
+    values = {name: F.col(name) for name in ("title", "description", "priority", "status", "position")}
+    values["deadline"] = F.date_format("deadline", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")
+    texts = F.create_map(*[x for name, value in values.items() for x in (F.lit(name), _json_literal(value))])
+    known = F.filter(fields, lambda name: name.isin(*values))
+    return F.concat(F.lit("{"), F.array_join(F.transform(
+        known, lambda name: F.concat(F.lit('"'), name, F.lit('": '), texts[name])), ", "), F.lit("}"))
+
+
 def derive_task_history(judged: DataFrame) -> DataFrame:
     """History rows of accepted commands: hand-overs hold from and to
     assignee, status, stage and reason; updates hold the submitted fields."""
@@ -309,17 +319,8 @@ def derive_task_history(judged: DataFrame) -> DataFrame:
         "action", F.when(F.get_json_object("changes", "$.reason").isNotNull(), "returned").otherwise("transferred"))
     # A return always carries its reason; other hand-overs clear it.
     upd = ok.where(F.col("kind") == "patch")
-    m = F.map_from_arrays(
-        F.array(*[F.lit(k) for k in ("title", "description", "priority", "status", "deadline", "position")]),
-        F.array(_json_literal(F.col("title")), _json_literal(F.col("description")), _json_literal(F.col("priority")),
-                _json_literal(F.col("status")),
-                _json_literal(F.date_format("deadline", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'")),
-                _json_literal(F.col("position"))))
-    fields = F.filter(F.col("fields"), lambda f: f != "assigneeId")
-    body = F.concat(F.lit("{"), F.array_join(F.transform(fields, lambda f: F.concat(F.lit('"'), f, F.lit('": '), m[f])),
-                                             ", "), F.lit("}"))
     updated = upd.select(F.col("request_id").alias("id"), "task_id", F.col("actor_id").alias("user_id"),
-                         F.lit("updated").alias("action"), body.alias("changes"), F.col("received_at").alias("created_at"))
+                         F.lit("updated").alias("action"), submitted_fields(F.col("fields")).alias("changes"), F.col("received_at").alias("created_at"))
     return handover.select("id", "task_id", "user_id", "action", "changes", "created_at").unionByName(updated)
 
 

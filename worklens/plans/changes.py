@@ -1,13 +1,21 @@
 """Change-request jobs: each judges one kind of logged request against the
-snapshot and returns the outcome per request."""
+snapshot, writes the new version of every table it changes and returns the
+outcome per request.
+
+The tables go to ``dest`` as ``<table>.parquet``, or to a fresh folder under
+the shared checkpoint folder if none is given.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens.operators import changes as C
 from worklens.operators.quality import deletable_users
-from worklens.plans.defaults import workspace
+from worklens.plans.defaults import AS_OF, workspace
+from worklens.sources.snapshot import write_versions
+from worklens.sources.workspace import instant
 
 # Departments every installation starts with, as (name, sort order).
 SEED_DEPARTMENTS = [
@@ -22,81 +30,95 @@ def validate_task_create_requests(spark: SparkSession, root: str) -> DataFrame:
     return C.validate_task_create_requests(workspace(spark, root).api_requests)
 
 
-def create_tasks(spark: SparkSession, root: str) -> DataFrame:
+def _written(spark: SparkSession, judged: C.Judged, dest: str | None) -> DataFrame:
+    write_versions(spark, judged.tables, dest)
+    return judged.outcomes
+
+
+def create_tasks(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.create_tasks(ws.api_requests, ws.users, ws.projects, ws.departments, ws.boards).outcomes
+    return _written(spark, C.create_tasks(ws.api_requests, ws.users, ws.projects, ws.departments, ws.boards, ws.tasks,
+                                          ws.notifications), dest)
 
 
-def patch_tasks(spark: SparkSession, root: str) -> DataFrame:
+def patch_tasks(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.patch_tasks(ws.api_requests, ws.tasks, ws.users).outcomes
+    return _written(spark, C.patch_tasks(ws.api_requests, ws.tasks, ws.users, ws.task_history, ws.notifications), dest)
 
 
-def apply_comment_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_comment_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.apply_comment_changes(ws.api_requests, ws.comments, ws.tasks, ws.users).outcomes
+    return _written(spark, C.apply_comment_changes(ws.api_requests, ws.comments, ws.tasks, ws.users, ws.notifications), dest)
 
 
-def append_checklist_items(spark: SparkSession, root: str) -> DataFrame:
+def append_checklist_items(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.append_checklist_items(ws.api_requests, ws.checklist_items, ws.tasks, ws.users).outcomes
+    return _written(spark, C.append_checklist_items(ws.api_requests, ws.checklist_items, ws.tasks, ws.users), dest)
 
 
-def apply_checklist_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_checklist_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.apply_checklist_changes(ws.api_requests, ws.checklist_items, ws.tasks, ws.users).outcomes
+    return _written(spark, C.apply_checklist_changes(ws.api_requests, ws.checklist_items, ws.tasks, ws.users), dest)
 
 
-def apply_project_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_project_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.apply_project_changes(ws.api_requests, ws.projects, ws.boards, ws.tasks, ws.users).outcomes
+    return _written(spark, C.apply_project_changes(ws.api_requests, ws.projects, ws.boards, ws.tasks, ws.users), dest)
 
 
-def apply_board_changes(spark: SparkSession, root: str) -> DataFrame:
+def apply_board_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.apply_board_changes(ws.api_requests, ws.boards, ws.projects, ws.tasks, ws.users).outcomes
+    return _written(spark, C.apply_board_changes(ws.api_requests, ws.boards, ws.projects, ws.tasks, ws.users), dest)
 
 
-def delete_task_subtrees(spark: SparkSession, root: str) -> DataFrame:
+def delete_task_subtrees(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.delete_task_subtrees(ws.api_requests, ws.tasks, ws.users).outcomes
+    return _written(spark, C.delete_task_subtrees(ws.api_requests, ws.tasks, ws.users, {
+        name: ws.table(name) for name in ("comments", "attachments", "task_history", "checklist_items", "notifications")}), dest)
 
 
-def delete_attachments(spark: SparkSession, root: str) -> DataFrame:
+def delete_attachments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.delete_attachments(ws.api_requests, ws.attachments, ws.tasks, ws.users).outcomes
+    return _written(spark, C.delete_attachments(ws.api_requests, ws.attachments, ws.tasks, ws.users), dest)
 
 
-def ingest_attachments(spark: SparkSession, root: str) -> DataFrame:
+def ingest_attachments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.ingest_attachments(ws.api_requests, ws.tasks, ws.users).outcomes
+    return _written(spark, C.ingest_attachments(ws.api_requests, ws.tasks, ws.users, ws.attachments), dest)
 
 
-def delete_users(spark: SparkSession, root: str) -> DataFrame:
+def delete_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
     d = deletable_users(ws.users, ws.tasks, ws.comments, ws.attachments, ws.projects, ws.task_history)
-    return C.delete_users(ws.api_requests, ws.users, d).outcomes
+    return _written(spark, C.delete_users(ws.api_requests, ws.users, d, ws.user_sessions, ws.notifications), dest)
 
 
-def append_departments(spark: SparkSession, root: str) -> DataFrame:
+def append_departments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.append_departments(ws.api_requests, ws.departments, ws.users).outcomes
+    return _written(spark, C.append_departments(ws.api_requests, ws.departments, ws.users), dest)
 
 
-def delete_departments(spark: SparkSession, root: str) -> DataFrame:
+def delete_departments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.delete_departments(ws.api_requests, ws.departments, ws.users, ws.tasks).outcomes
+    return _written(spark, C.delete_departments(ws.api_requests, ws.departments, ws.users, ws.tasks), dest)
 
 
-def mark_notifications_read(spark: SparkSession, root: str) -> DataFrame:
+def mark_notifications_read(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
-    return C.mark_notifications_read(ws.api_requests, ws.notifications, ws.users).outcomes
+    return _written(spark, C.mark_notifications_read(ws.api_requests, ws.notifications, ws.users), dest)
 
 
-def seed_missing_departments(spark: SparkSession, root: str) -> DataFrame:
+def seed_missing_departments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
     seed = spark.createDataFrame(SEED_DEPARTMENTS, "name string, sort_order int")
-    return C.seed_missing_departments(ws.departments, seed)
+    missing = C.seed_missing_departments(ws.departments, seed)
+    # Ids follow from the names, so a rerun gives the same ones.
+    key = F.md5(F.col("name").cast("binary"))
+    rows = missing.select(
+        F.regexp_replace(key, "^(.{8})(.{4}).(.{3}).(.{3})(.{12})$", "$1-$2-4$3-8$4-$5").alias("id"), "name", "sort_order",
+        instant(AS_OF).alias("created_at"))
+    write_versions(spark, {"departments": ws.departments.unionByName(rows)}, dest)
+    return missing
 
 
 SEED_MISSING_DEPARTMENTS_SQL = """

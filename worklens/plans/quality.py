@@ -6,14 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from worklens.operators import quality as Qy
 from worklens.plans.defaults import workspace
+from worklens.sources.snapshot import write_versions
+from worklens.sources.workspace import table_path
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
     return Qy.check_constraints(workspace(spark, root))
 
 
-def migrate_legacy_tasks(spark: SparkSession, root: str) -> DataFrame:
-    return Qy.migrate_legacy_tasks(workspace(spark, root).tasks).select(
+def migrate_legacy_tasks(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    """Write the migrated tasks to ``dest`` (a fresh shared folder by default) and return their workflow columns."""
+    folder = write_versions(spark, {"tasks": Qy.migrate_legacy_tasks(workspace(spark, root).tasks)}, dest)
+    return spark.read.parquet(table_path(folder, "tasks")).select(
         "id", "status", "current_stage", "return_count", "version", "stage_started_at")
 
 

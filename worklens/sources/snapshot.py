@@ -42,6 +42,14 @@ def load_workspace(spark: SparkSession, source: str, dest: str, fmt: str = "parq
     return _count_written(spark, dest, names)
 
 
+def write_versions(spark: SparkSession, tables: dict[str, DataFrame], dest: str | None = None) -> str:
+    """Write new table versions, by default to a fresh shared folder, and return the folder."""
+    dest = dest or scratch_root(spark)
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(table_path(dest, name))
+    return dest
+
+
 def _checksums(spark: SparkSession, dest: str) -> DataFrame:
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true")
              .load(dest).where(~F.col("path").contains(f"/{MANIFEST}/") & ~F.col("path").rlike(r"/[_.][^/]*$")))
