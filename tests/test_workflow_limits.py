@@ -1,4 +1,5 @@
 import datetime as dt
+import json
 
 from pyspark.sql import functions as F
 
@@ -22,3 +23,17 @@ def test_extreme_values_are_judged_and_stop_nothing(spark):
              .withColumn("text", F.col("deadline").cast("string")).drop("deadline").collect()}
     assert found[0]["code"] == 422
     assert found[1]["code"] == 200 and found[1]["text"] == "9999-12-31 23:59:59.123"
+
+
+def test_history_keeps_the_reason_of_any_hand_over(spark):
+    """Ids are new, and a reason alone does not make a hand-over a return."""
+    ws = workspace(spark, data_dir())
+    director = ws.users.where("role = 'director' AND status = 'active'").first()["id"]
+    task = ws.tasks.where("status = 'На утверждении директора'").first()
+    body = '{"action": "approve", "reason": "Всё верно"}'
+    row = (3, dt.datetime(2025, 4, 2), dt.datetime(2025, 4, 2), "10.0.0.1", None, director, "POST",
+           f"/api/tasks/{task['id']}/workflow", body)
+    judged = workflow.judge_task_commands(spark.createDataFrame([row], ws.api_requests.schema), ws.tasks, ws.users)
+    entry = workflow.derive_task_history(judged, ws.task_history).collect()
+    assert [(e["id"], e["action"], json.loads(e["changes"])["reason"]) for e in entry] == [
+        (ws.task_history.agg(F.max("id")).first()[0] + 3, "transferred", "Всё верно")]

@@ -46,7 +46,7 @@ HANDOVER = {
 
 COMMAND_SCHEMA = (
     "request_id long, task_id long, received_at timestamp, kind string, code int, from_assignee string, "
-    "assignee_id string, status string, current_stage string, return_reason string, return_count int, "
+    "assignee_id string, status string, current_stage string, reason string, return_reason string, return_count int, "
     "version int, title string, description string, priority string, deadline timestamp, deadline_set boolean, "
     "position int, fields array<string>, actor_id string, creator_id string, task_title string"
 )
@@ -202,7 +202,7 @@ def fold_commands(rows: list[dict], state: dict | None, sequential: bool = True)
         base = state if sequential else start
         code, new = (judge_workflow if c["kind"] == "workflow" else judge_patch)(base, c)
         rec = {"request_id": c["request_id"], "task_id": c["task_id"], "received_at": c["received_at"],
-               "kind": c["kind"], "code": code, "actor_id": c["actor_id"],
+               "kind": c["kind"], "code": code, "actor_id": c["actor_id"], "reason": c["reason"],
                "from_assignee": base["assignee_id"] if base else None,
                "fields": [str(f) for f in c["fields"]] if c["kind"] == "patch" and c["fields"] is not None else None,
                "deadline_set": None, "creator_id": base["creator_id"] if base else None,
@@ -305,23 +305,25 @@ def submitted_fields(fields: Column) -> Column:
         known, lambda name: F.concat(F.lit('"'), name, F.lit('": '), texts[name])), ", "), F.lit("}"))
 
 
-def derive_task_history(judged: DataFrame) -> DataFrame:
+def derive_task_history(judged: DataFrame, history: DataFrame) -> DataFrame:
     """History rows of accepted commands: hand-overs hold from and to
-    assignee, status, stage and reason; updates hold the submitted fields."""
+    assignee, status, stage and the reason sent; updates hold the submitted
+    fields.  Ids follow those of ``history``."""
     ok = judged.where(F.col("code") == 200)
     handover = ok.where(F.col("kind") == "workflow").select(
         F.col("request_id").alias("id"), "task_id", F.col("actor_id").alias("user_id"),
         F.to_json(F.struct(F.col("from_assignee").alias("fromAssigneeId"), F.col("assignee_id").alias("toAssigneeId"),
-                           "status", F.col("current_stage").alias("stage"), F.col("return_reason").alias("reason")),
+                           "status", F.col("current_stage").alias("stage"), "reason"),
                   {"ignoreNullFields": "false"}).alias("changes"),
-        F.col("received_at").alias("created_at"))
-    handover = handover.withColumn(
-        "action", F.when(F.get_json_object("changes", "$.reason").isNotNull(), "returned").otherwise("transferred"))
-    # A return always carries its reason; other hand-overs clear it.
+        F.col("received_at").alias("created_at"),
+        # Only a return leaves its reason on the task; other hand-overs clear it.
+        F.when(F.col("return_reason").isNotNull(), "returned").otherwise("transferred").alias("action"))
     upd = ok.where(F.col("kind") == "patch")
     updated = upd.select(F.col("request_id").alias("id"), "task_id", F.col("actor_id").alias("user_id"),
                          F.lit("updated").alias("action"), submitted_fields(F.col("fields")).alias("changes"), F.col("received_at").alias("created_at"))
-    return handover.select("id", "task_id", "user_id", "action", "changes", "created_at").unionByName(updated)
+    base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
+    return (updated.unionByName(handover).crossJoin(F.broadcast(base))
+            .withColumn("id", F.col("_base") + F.col("id")).drop("_base"))
 
 
 def derive_notifications(judged: DataFrame) -> DataFrame:

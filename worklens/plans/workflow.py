@@ -24,7 +24,7 @@ def apply_workflow_steps(spark: SparkSession, root: str) -> DataFrame:
 
 def derive_task_history(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
-    return W.derive_task_history(W.judge_task_commands(ws.api_requests, ws.tasks, ws.users))
+    return W.derive_task_history(W.judge_task_commands(ws.api_requests, ws.tasks, ws.users), ws.task_history)
 
 
 def derive_notifications(spark: SparkSession, root: str) -> DataFrame:
