@@ -468,9 +468,12 @@ def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame,
 
 # ------------------------------------------------------------------ users and departments
 
-def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame, sessions: DataFrame,
-                 notifications: DataFrame) -> Judged:
-    """Judge user deletions against the delete guard and blocking references; sessions and notifications go too."""
+def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame,
+                 dependants: dict[str, DataFrame] | None = None) -> Judged:
+    """Judge user deletions against the delete guard and blocking references.
+
+    ``dependants`` are the tables with a user_id by name; rows of deleted users leave them.
+    """
     r = with_actor(requests_for(requests, "DELETE", "/api/users/{id}"), users)
     d = deletable.select(F.col("user_id").alias("entity_id"), "guard_ok", "blocked_by_ref")
     r = r.join(d, "entity_id", "left")
@@ -488,8 +491,7 @@ def delete_users(requests: DataFrame, users: DataFrame, deletable: DataFrame, se
     owned = gone.withColumnRenamed("id", "user_id")
     return Judged(judged.select("request_id", "code"), {
         "users": users.join(gone, "id", "left_anti"),
-        "user_sessions": sessions.join(owned, "user_id", "left_anti"),
-        "notifications": notifications.join(owned, "user_id", "left_anti")})
+        **{name: table.join(owned, "user_id", "left_anti") for name, table in (dependants or {}).items()}})
 
 
 def append_departments(requests: DataFrame, departments: DataFrame, users: DataFrame) -> Judged:
@@ -568,8 +570,7 @@ def _rule_sets() -> list[tuple[str, str, list, bool, list[str], list[str]]]:
         ("POST", "/api/users", VR.user_rules(True), True, [], []),
         ("PATCH", "/api/users/{id}", VR.user_rules(False), True, [], ["entity_id"]),
         ("DELETE", "/api/users/{id}", [], False, [], ["entity_id"]),
-        ("POST", "/api/users/{id}/reset-password", [("password", F.coalesce(
-            F.length(json_string(F.col("v"), "password")).between(12, 200), F.lit(False)))], True, [], ["entity_id"]),
+        ("POST", "/api/users/{id}/reset-password", [("password", VR.password_ok())], True, [], ["entity_id"]),
         ("POST", "/api/admin/departments", VR.name_rules(), True, [], []),
         ("DELETE", "/api/admin/departments/{id}", [], False, [], ["entity_id"]),
         ("PATCH", "/api/notifications/{id}/read", [], False, [], ["entity_id"]),

@@ -3,9 +3,10 @@ checklists and activity counts, each for all tasks a principal sees."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from worklens.functions.columns import hours_between, json_string, json_value
 from worklens.functions.frames import rank_within
 from worklens.operators.access import Principal, scope_tasks
 
@@ -48,6 +49,19 @@ def task_timeline(tasks: DataFrame, history: DataFrame, users: DataFrame, who: P
     return rank_within(h, ["task_id"], [F.col("created_at").desc(), F.col("history_id").desc()])
 
 
+def stage_dwell_times(history: DataFrame) -> DataFrame:
+    """How long each hand-over held its task before the next one; open-ended for the last.
+
+    The stage is null where the entry's changes name none or are no JSON.
+    """
+    moves = history.where(F.col("action").isin("transferred", "returned")).dropDuplicates(["id"]).select(
+        F.col("id").alias("history_id"), "task_id", json_string(json_value(F.col("changes")), "stage").alias("stage"),
+        F.col("created_at").alias("entered_at"))
+    following = Window.partitionBy("task_id").orderBy("entered_at", "history_id")
+    return (moves.withColumn("left_at", F.lead("entered_at").over(following))
+            .withColumn("hours", hours_between(F.col("entered_at"), F.col("left_at"))))
+
+
 def subtasks(tasks: DataFrame, who: Principal) -> DataFrame:
     """Direct children of scoped tasks, by position then id (children are
     not scope-checked)."""

@@ -137,6 +137,16 @@ USERNAME = r"^[a-zA-Z0-9._-]+$"
 EMAIL = r"^[^\s@]+@[^\s@]+\.[^\s@]+$"
 
 
+REDACTED = "***"
+"""What the request log holds in place of a password."""
+
+
+def password_ok() -> Column:
+    """12 to 200 characters, or redacted: the log can't tell whether such a password was too short."""
+    password = json_string(F.col("v"), "password")
+    return F.coalesce((password == REDACTED) | utf16_len(password).between(12, 200), F.lit(False))
+
+
 def user_rules(create: bool) -> list[tuple[str, Column]]:
     role = json_string(F.col("v"), "role")
     dept_null = ~present("departmentId") | json_is_null(F.col("v"), "departmentId")
@@ -156,7 +166,7 @@ def user_rules(create: bool) -> list[tuple[str, Column]]:
         rules += [
             ("username", text_between("username", 3, 100)
              & F.coalesce(trimmed("username").rlike(USERNAME), F.lit(False))),
-            ("password", F.coalesce(utf16_len(json_string(F.col("v"), "password")).between(12, 200), F.lit(False))),
+            ("password", password_ok()),
         ]
     else:
         rules.append(("status", F.coalesce(json_string(F.col("v"), "status").isin("active", "vacation", "disabled"),

@@ -90,7 +90,8 @@ def ingest_attachments(spark: SparkSession, root: str, dest: str | None = None)
 def delete_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
     d = deletable_users(ws.users, ws.tasks, ws.comments, ws.attachments, ws.projects, ws.task_history)
-    return _written(spark, C.delete_users(ws.api_requests, ws.users, d, ws.user_sessions, ws.notifications), dest)
+    return _written(spark, C.delete_users(ws.api_requests, ws.users, d, {
+        "user_sessions": ws.user_sessions, "notifications": ws.notifications}), dest)
 
 
 def append_departments(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:

@@ -58,6 +58,20 @@ FROM h LEFT JOIN users u ON u.id = h.user_id
 """
 
 
+def stage_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    return D.stage_dwell_times(workspace(spark, root).task_history)
+
+
+STAGE_DWELL_TIMES_SQL = """
+WITH moves AS (SELECT DISTINCT ON (id) id AS history_id, task_id, created_at AS entered_at,
+                 CASE WHEN json_valid(changes) THEN json_extract_string(changes, '$.stage') END AS stage
+               FROM task_history WHERE action IN ('transferred', 'returned')),
+timed AS (SELECT *, lead(entered_at) OVER (PARTITION BY task_id ORDER BY entered_at, history_id) AS left_at FROM moves)
+SELECT history_id, task_id, stage, entered_at, left_at, (epoch_us(left_at) - epoch_us(entered_at)) / 3600000000.0 AS hours
+FROM timed
+"""
+
+
 def subtasks(spark: SparkSession, root: str) -> DataFrame:
     ws = workspace(spark, root)
     return D.subtasks(ws.tasks, director(ws))
