@@ -10,7 +10,7 @@ from worklens.model import MESSAGES, NEW
 from worklens.operators import changes
 from worklens.operators.quality import check_constraints
 from worklens.plans import changes as jobs
-from worklens.plans import quality
+from worklens.plans import people, quality
 from worklens.plans.defaults import workspace
 from worklens.sources.workspace import table_path
 
@@ -108,3 +108,8 @@ def test_file_names_are_cut_by_utf16_units(spark):
     names = {"отчёт 1.pdf": "отч_т_1.pdf", "a" * 179 + "😀b": "a" * 179 + "_", "😀" * 100: "_" * 90}
     found = spark.createDataFrame([(name,) for name in names], "name string").select("name", changes.safe_file_name(F.col("name")))
     assert dict(tuple(row) for row in found.collect()) == names
+
+
+def test_session_job_lists_each_session_once(spark):
+    found = people.maintain_sessions(spark, data_dir())
+    assert found.count() == found.select(found.columns[0]).distinct().count() > 0

@@ -7,7 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import is_finished, is_open, ts, utc_date
+from worklens.functions.columns import is_open, ts
 from worklens.functions.frames import global_rank, rank_within
 from worklens.model import STATUSES
 from worklens.operators.access import Principal, scope_tasks, task_scope, task_scope_keys, with_scope_key
