@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from worklens.model import MESSAGES, NEW
-from worklens.operators import changes
+from worklens.operators import changes, sessions
 from worklens.operators.quality import check_constraints
 from worklens.plans import changes as jobs
 from worklens.plans import people, quality
@@ -110,6 +110,10 @@ def test_file_names_are_cut_by_utf16_units(spark):
     assert dict(tuple(row) for row in found.collect()) == names
 
 
-def test_session_job_lists_each_session_once(spark):
-    found = people.maintain_sessions(spark, data_dir())
-    assert found.count() == found.select(found.columns[0]).distinct().count() > 0
+def test_session_job_keeps_the_live_sessions(spark):
+    ws = workspace(spark, data_dir())
+    last = ws.api_requests.agg(F.max("received_at")).first()[0]
+    known = sessions.maintain_sessions(ws.api_requests, ws.user_sessions, ws.users)
+    live = known.where(F.col("revoked_at").isNull() & (F.col("expires_at") > F.lit(last))).select("id")
+    assert known.count() > ws.user_sessions.count()
+    assert sorted(people.maintain_sessions(spark, data_dir()).select("id").collect()) == sorted(live.collect())
