@@ -45,3 +45,15 @@ def test_documents_without_id_stay(spark, no_docs):
     odd = spark.createDataFrame([(None, "a b c d e f"), (4, "a b c d e f"), (4, "a b c d e f"), (7, "a b c d e f")], "doc_id long, text string")
     assert sorted(r.doc_id or 0 for r in nd.first_of_each_group(odd).collect()) == [0, 4, 4]
     assert nd.group_near_duplicates(no_docs).count() == 0
+
+
+def test_links_to_members_beside_the_pivot_of_a_large_node(spark, monkeypatch):
+    monkeypatch.setattr(nd, "SMALL", 5)
+    first = [f"w{i}" for i in range(200)]
+    rows = [(i, " ".join(first[:-1] + [f"end{i}"])) for i in range(1, 10)]
+    beside = first[:-5] + [f"new{i}" for i in range(5)]
+    # The last text is similar enough to this one only.
+    rows += [(10, " ".join(beside)), (11, " ".join([f"other{i}" for i in range(24)] + beside[24:]))]
+    found = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == grouped_by_hand(rows)
+    assert {r.component_id for r in found.collect()} == {1}

@@ -33,7 +33,9 @@ BRANCHES = 3
 LEAST_AGREED = 36
 """Tokens of 64 in which a pair must agree to be confirmed: 3.5 standard deviations below the least similarity."""
 SETTLED = 55
-"""Members of a large node that agree with its pivot in so many tokens are left to that link."""
+"""Members of a large node that agree with its pivot in so many tokens are linked to it."""
+BESIDE = SETTLED + LEAST_AGREED - TOKENS
+"""Members that agree with the pivot in fewer tokens can't be similar to a settled one."""
 FACTORS = words.mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -81,7 +83,7 @@ def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         pivots = pivots.join(sets.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
         members = cut_lineage(large.join(pivots, "node").join(sets.select("doc_id", "tokens"), "doc_id")
                               .withColumn("agreed", _agreed("tokens", "pivot_tokens")).where("doc_id <> pivot")
-                              .select("doc_id", "pivot", "tree", "node", "held", "agreed", "tokens"))
+                              .select("doc_id", "pivot", "tree", "node", "held", "agreed", "tokens", "pivot_tokens"))
         linked = members.where(F.col("agreed") >= LEAST_AGREED).select(
             F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
         pairs = linked if pairs is None else pairs.unionByName(linked)
@@ -90,13 +92,27 @@ def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         paths = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda branch: F.xxhash64("node", branch, F.transform(
             F.sequence(F.lit(1), F.col("more")),
             lambda step: F.get("tokens", F.pmod(F.xxhash64("node", branch, step), F.lit(TOKENS)).cast("int")))))
-        nodes = cut_lineage(_shared(members.where(F.col("agreed") < SETTLED).withColumn("more", F.greatest(more, F.lit(1)))
-                                    .select("doc_id", "tree", F.explode(paths).alias("node"))))
+        parted = (members.where(F.col("agreed") < SETTLED).withColumn("more", F.greatest(more, F.lit(1)))
+                  .select("doc_id", "tree", F.explode(paths).alias("node")))
+        nodes = cut_lineage(_shared(parted.unionByName(_beside_pivots(members))))
         small = small.unionByName(nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"))
         large = nodes.where(F.col("held") > SMALL)
     return small, pairs
 
 
+def _beside_pivots(members: DataFrame) -> DataFrame:
+    """Nodes for links between members that are settled and others.
+
+    If two members are more similar to each other than one of them is to the pivot, they share a token that the
+    pivot lacks.  So members go on by each such token, where at least one of those that share it isn't settled.
+    """
+    lacked = F.transform("tokens", lambda token, at: F.when(token != F.get("pivot_tokens", at), F.xxhash64("pivot", at, token)))
+    near = (members.where(F.col("agreed") >= BESIDE).dropDuplicates(["doc_id", "pivot"])
+            .select("doc_id", "agreed", F.explode(F.array_compact(lacked)).alias("node")))
+    unsettled = near.groupBy("node").agg(F.min("agreed").alias("least")).where(F.col("least") < SETTLED)
+    return near.join(unsettled, "node", "left_semi").select("doc_id", F.lit(TREES).alias("tree"), "node")
+
+
 def _shared(members: DataFrame) -> DataFrame:
     """Members of nodes that hold two documents or more, with the number held."""
     return members.join(members.groupBy("node").agg(F.count(F.lit(1)).alias("held")).where("held > 1"), "node")
@@ -252,16 +268,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     # Copies have the same set, so only the first document of each goes through the trees.
     first = cut_lineage(filled.groupBy("set_name").agg(F.min(F.struct("doc_id", "tokens")).alias("one"))
                         .select("set_name", "one.doc_id", "one.tokens"))
-    # Sets with the same tokens are almost certainly linked; no branching would ever part them.
-    alike = first.groupBy("tokens").agg(F.min("doc_id").alias("a"))
-    twins = first.join(alike, "tokens").where("doc_id <> a").select("a", F.col("doc_id").alias("b"))
-    sets = first.join(alike.select(F.col("a").alias("doc_id")), "doc_id", "left_semi")
-
+    sets = first.select("doc_id", "tokens")
     nodes, pivot_pairs = _tree_nodes(sets)
     named = _by_node(nodes.where(F.col("tree") < FIRST_TREES).withColumn("component_id", F.col("doc_id"))
                      .join(sets.select("doc_id", "tokens"), "doc_id"), "tokens").mapInArrow(_name_links, "a long, b long")
-    pairs = named.union(twins)
-    pairs = cut_lineage((pairs if pivot_pairs is None else pairs.union(pivot_pairs)).distinct())
+    pairs = cut_lineage((named if pivot_pairs is None else named.union(pivot_pairs)).distinct())
     links = cut_lineage(confirmed(pairs, docs))
     more = cut_lineage(remaining_links(nodes, sets, components(links), docs))
     groups = components(links.union(more))
