@@ -67,6 +67,16 @@ def test_benchmark_questions_are_found_with_other_numbers(spark):
     assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found.collect()) == [(1, 9, True), (2, 9, False)]
 
 
+def test_benchmark_questions_are_found_with_other_names_at_sentence_starts(spark):
+    # Made-up question.
+    asked = "Tom has 3 apples. Tom gives 2 apples to Mary. How many apples does Tom have left?"
+    changed = asked.replace("Tom", "Boris").replace("Mary", "Eve").replace("3", "9")
+    docs = [(1, changed), (2, "so: " + changed), (3, changed.replace("Boris gives", "Carl gives")), (4, asked.replace("How", "how"))]
+    found = benchmarks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame([(9, asked)], "item_id long, text string"))
+    assert sorted((r.doc_id, r.verbatim) for r in found.collect()) == [(1, False), (2, False), (4, True)]
+
+
 def test_budgets_go_to_siblings_first(spark):
     supply = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000)], "domain string, lang string, tokens long")
     weights = spark.createDataFrame([("domain", "a", 1.0), ("domain", "b", 3.0)], "level string, branch string, weight double")

@@ -23,6 +23,12 @@ PASSAGE = 13
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 UNITS = ("km cm mm kg mg g m l ml s h min hours minutes seconds days weeks months years miles feet inches "
          "pounds ounces dollars euros cents percent degrees litres liters metres meters").split()
+OPENERS = """A An The What Which Who Whom Whose When Where Why How If In On At Of For From To By With And But Or Then There
+    This That These Those It He She They We You I His Her Their Its Is Are Was Were Do Does Did Has Have Had Can Could
+    Should Would Each Every All Some No Not After Before Der Die Das Ein Eine Was Wer Wie Wo Wann Warum Welche Welcher
+    Welches Wenn Im Es Er Sie Wir Und Aber Le La Les Un Une Des Que Quel Quelle Quels Quelles Qui Comment Combien Pourquoi
+    Quand Si Il Elle Ils Elles Dans Et El Los Las Una Qué Cuál Cuántos Cuántas Quién Cómo Dónde Cuándo En""".split()
+"""Words that often begin a sentence and are no names, so their capital says nothing."""
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -31,10 +37,15 @@ def _words(text: Column) -> Column:
 
 
 def template(text: Column) -> Column:
-    """Template words, one for each word of the text."""
+    """Template words, one for each word of the text.
+
+    A capitalised word is a name wherever it stands, so a question has the same template inside a sentence.  Words
+    all in capitals are names only amid others, or else a text in capitals would consist of names.
+    """
     text = F.regexp_replace(text, r"\d+(?:[.,]\d+)*", NUMBER)
     text = F.regexp_replace(text, rf"{NUMBER}(\x20?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", rf"{NUMBER}$1{UNIT}")
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;]\x20\p{Lu})[\p{L}'-]*", NAME)
+    text = F.regexp_replace(text, r"(?=\p{Lu})(?<![\p{L}\p{N}>'-])(?:(?=\p{Lu}['\p{Ll}])|(?<=[\p{Ll},;]\x20))"
+                            rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}'-]))\p{{Lu}}[\p{{L}}'-]*", NAME)
     return _words(F.lower(F.regexp_replace(text, r"[.,;:!?](?<=[\p{L}\p{N}>][.,;:!?])[.,;:!?]*(?=\s|$)", "")))
 
 
