@@ -77,6 +77,16 @@ def test_benchmark_questions_are_found_with_other_names_at_sentence_starts(spark
     assert sorted((r.doc_id, r.verbatim) for r in found.collect()) == [(1, False), (2, False), (4, True)]
 
 
+def test_short_benchmark_questions_are_found_inside_sentences(spark):
+    # Made-up questions.
+    docs = [(1, "then he asked How many legs does a spider have?"), (2, 'she said "Name the largest planet!" twice'), (3, "(who was first?)"),
+            (4, "how many legs does an ant have"), (5, "who was last"), (6, "Rome is the capital of Italy")]
+    asked = [(1, "How many legs does a spider have?"), (2, "Name the largest planet"), (3, "Who was first?"), (4, "What is the capital of France?")]
+    found = benchmarks.find_leaks(spark.createDataFrame(docs, "doc_id long, text string"),
+                                  spark.createDataFrame(asked, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id, r.verbatim) for r in found.collect()) == [(1, 1, True), (2, 2, True), (3, 3, True)]
+
+
 def test_budgets_go_to_siblings_first(spark):
     supply = spark.createDataFrame([("a", "x", 10), ("a", "y", 1000), ("b", "x", 1000)], "domain string, lang string, tokens long")
     weights = spark.createDataFrame([("domain", "a", 1.0), ("domain", "b", 3.0)], "level string, branch string, weight double")

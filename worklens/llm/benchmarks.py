@@ -1,9 +1,10 @@
 """Documents that leak benchmark questions, also with their numbers and names changed.
 
 Texts are brought to templates: numbers, units after a number, and names become typed placeholders, and the
-rest is lower-cased and loses the punctuation at word ends.  Windows of template words are joined by hash.
-Windows that match at one shift form a passage.  A passage is a leak if it is long enough and its slots are
-consistent: wherever the question repeats a number or name, the document repeats its own.
+rest is lower-cased and loses the punctuation at word ends.  Windows of template words are joined by hash, and so
+are those of the plain words, which find questions of any length and copies in other capitals.  Windows that match
+at one shift form a passage.  A passage is a leak if it is long enough and its slots are consistent: wherever the
+question repeats a number or name, the document repeats its own.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from worklens.session import cut_lineage
 
 WINDOW = 8
 LEAST_ITEM = 5
-"""Questions of fewer words say too little to be recognised and match nothing."""
+"""Questions of fewer words say too little to be recognised by their template; only their plain words match."""
 PASSAGE = 13
 """Words that a passage must cover; shorter questions must be there from end to end, but for the first word."""
 
@@ -29,6 +30,7 @@ OPENERS = """A An The What Which Who Whom Whose When Where Why How If In On At O
     Welches Wenn Im Es Er Sie Wir Und Aber Le La Les Un Une Des Que Quel Quelle Quels Quelles Qui Comment Combien Pourquoi
     Quand Si Il Elle Ils Elles Dans Et El Los Las Una Qué Cuál Cuántos Cuántas Quién Cómo Dónde Cuándo En""".split()
 """Words that often begin a sentence and are no names, so their capital says nothing."""
+OPENING, CLOSING = r"""\"'“”„«‘(\[¿¡""", r""".,;:!?\"'“”»’)\]"""
 SPACE = r"[\x20\x09-\x0D]+"
 
 
@@ -36,6 +38,12 @@ def _words(text: Column) -> Column:
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE), lambda word: word != "")
 
 
+def _bare(text: Column) -> Column:
+    """Lower-cased text without the quotes, brackets and punctuation around its words."""
+    text = F.regexp_replace(text, rf"[{OPENING}](?<!\S[{OPENING}])[{OPENING}]*(?=[\p{{L}}\p{{N}}<])", "")
+    return F.lower(F.regexp_replace(text, rf"[{CLOSING}](?<=[\p{{L}}\p{{N}}>][{CLOSING}])[{CLOSING}]*(?=\s|$)", ""))
+
+
 def template(text: Column) -> Column:
     """Template words, one for each word of the text.
 
@@ -46,17 +54,26 @@ def template(text: Column) -> Column:
     text = F.regexp_replace(text, rf"{NUMBER}(\x20?)(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", rf"{NUMBER}$1{UNIT}")
     text = F.regexp_replace(text, r"(?=\p{Lu})(?<![\p{L}\p{N}>'-])(?:(?=\p{Lu}['\p{Ll}])|(?<=[\p{Ll},;]\x20))"
                             rf"(?!(?:{'|'.join(OPENERS)})(?![\p{{L}}'-]))\p{{Lu}}[\p{{L}}'-]*", NAME)
-    return _words(F.lower(F.regexp_replace(text, r"[.,;:!?](?<=[\p{L}\p{N}>][.,;:!?])[.,;:!?]*(?=\s|$)", "")))
+    return _words(_bare(text))
+
+
+def _windows(frame: DataFrame, forms: list[tuple[bool, int]]) -> DataFrame:
+    """``frame`` with a row for each window of its plain and template words: plain, width, place and hash.
 
+    ``forms`` says which widths are wanted of the plain words and which of the template.
+    """
+    keep = [c for c in frame.columns if c != "text"]
+
+    def hashed(words: str, width: int) -> Column:
+        # Single words are read in place; a slice would copy the whole array for each window.
+        return F.when(F.size(words) >= width, F.transform(
+            F.sequence(F.lit(0), F.size(words) - width), lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)])))
 
-def _windows(frame: DataFrame, widths: list[int]) -> DataFrame:
-    """``frame`` with a row for each window of ``template``: width, place and hash."""
-    width = F.explode(F.filter(F.array(*[F.lit(w) for w in widths]), lambda w: w <= F.size("template")))
-    keep = [c for c in frame.columns if c != "template"]
-    hashed = F.transform(F.sequence(F.lit(1), F.size("template") - F.col("width") + 1),
-                         lambda i: F.xxhash64(F.slice("template", i, F.col("width"))))
-    return (frame.withColumn("width", width)
-            .select(*keep, "width", F.posexplode(hashed).alias("place", "window")))
+    found = [F.struct(F.lit(plain).alias("plain"), F.lit(width).alias("width"),
+                      hashed("plain_words" if plain else "template_words", width).alias("hashes")) for plain, width in forms]
+    return (frame.select(*keep, _words(_bare(F.col("text"))).alias("plain_words"), template(F.col("text")).alias("template_words"))
+            .select(*keep, F.explode(F.array(*found)).alias("form"))
+            .select(*keep, "form.plain", "form.width", F.posexplode("form.hashes").alias("place", "window")))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -64,23 +81,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns doc_id, item_id, n_windows (matching windows of the longest passage) and verbatim (false if
     numbers, names or units differ).  Null texts and ids match nothing; repeated rows count once; other
-    columns are not read.  Windows are those of the whole text.
+    columns are not read.  Windows are those of the whole text.  Questions of up to eight words must be there as a
+    whole, and those of fewer than five word for word.
     """
     items = (benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct()
-             .select("item_id", "text", template(F.col("text")).alias("template")).where(F.size("template") >= LEAST_ITEM)
+             .select("item_id", "text", template(F.col("text")).alias("template")).where(F.size("template") > 0)
              .withColumn("item_words", F.size("template")))
     items = cut_lineage(items)
-    sizes = items.agg(F.coalesce(F.sum("item_words"), F.lit(0)).alias("rows"),
-                      F.collect_set(F.least("item_words", F.lit(WINDOW))).alias("widths")).first()
-    widths = sorted(sizes["widths"]) or [WINDOW]
     own = F.least("item_words", F.lit(WINDOW))
-    wanted = (_windows(items.select("item_id", "item_words", "template"), widths).where(F.col("width") == own)
-              .select("item_id", "item_words", "width", F.col("place").alias("item_place"), "window"))
-    there = _windows(docs.where("doc_id IS NOT NULL").select("doc_id", template(F.col("text")).alias("template")), widths)
+    sizes = items.agg(F.coalesce(F.sum("item_words"), F.lit(0)).alias("rows"), F.collect_set(own).alias("widths")).first()
+    widths = sorted(sizes["widths"]) or [WINDOW]
+    forms = [(True, width) for width in widths] + [(False, width) for width in widths if width >= LEAST_ITEM]
+    wanted = (_windows(items.select("item_id", "item_words", "text"), forms).where(F.col("width") == own)
+              .select("item_id", "item_words", "plain", "width", F.col("place").alias("item_place"), "window"))
+    there = _windows(docs.where("doc_id IS NOT NULL").select("doc_id", "text"), forms)
     enough = F.least(F.lit(PASSAGE) - F.col("width") + 1, F.greatest(F.col("item_words") - F.col("width"), F.lit(1)))
     passages = cut_lineage(
-        there.join(sized(wanted, sizes["rows"]), ["window", "width"])
-        .groupBy("doc_id", "item_id", "item_words", "width", (F.col("place") - F.col("item_place")).alias("shift"))
+        there.join(sized(wanted, 2 * sizes["rows"]), ["window", "width", "plain"])
+        .groupBy("doc_id", "item_id", "item_words", "plain", "width", (F.col("place") - F.col("item_place")).alias("shift"))
         .agg(F.count_distinct("item_place").alias("n_windows"), F.min("item_place").alias("first"),
              F.max("item_place").alias("last"))
         .where(F.col("n_windows") >= enough))
@@ -97,8 +115,7 @@ def _with_consistent_slots(passages: DataFrame, docs: DataFrame, items: DataFram
     texts = (docs.join(sized(passages.select("doc_id").distinct(), passages.count()), "doc_id", "left_semi")
              .select("doc_id", _words(F.col("text")).alias("doc_said")).distinct())
     pairs = F.array_distinct(F.transform("slots", lambda i: F.struct(
-        F.regexp_replace(F.get("item_said", i), r"[.,;:!?]+$", "").alias("asked"),
-        F.regexp_replace(F.get("doc_said", (i + F.col("shift")).cast("int")), r"[.,;:!?]+$", "").alias("found"))))
+        _bare(F.get("item_said", i)).alias("asked"), _bare(F.get("doc_said", (i + F.col("shift")).cast("int"))).alias("found"))))
     return (asked.join(texts, "doc_id").withColumn("pairs", pairs)
             .where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
             .groupBy("doc_id", "item_id")
