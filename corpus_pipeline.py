@@ -1,6 +1,6 @@
 """Prepare a text corpus for training: five stages, each written as Parquet and read by the next.
 
-Documents whose language can't be told go, near copies shrink to one document, leaked benchmark questions go,
+Documents without a letter go and missing languages are filled in, near copies shrink to one document, leaked benchmark questions go,
 secrets are masked, and the rest is mixed to the wanted share of each domain, language and source.
 """
 
@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from worklens.llm import benchmarks, credentials, language_id, mixing, near_duplicates
 from worklens.session import checkpoint_dir
@@ -18,9 +19,16 @@ DOCUMENT = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep documents in a language; those without a letter go."""
-    found = language_id.identify(docs, language_id.learn(docs), docs.columns)
-    return found.where(found.lang_pred != language_id.UNDETERMINED).select(*DOCUMENT)
+    """Keep documents with a letter, and give those without a language the one that their text is in.
+
+    If no document has a language there is nothing to learn from, and it stays unknown.
+    """
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}")).select(*DOCUMENT)
+    found = language_id.identify(docs, model, docs.columns)
+    return (found.where(found.lang_pred != language_id.UNDETERMINED)
+            .withColumn("lang", F.coalesce("lang", "lang_pred")).select(*DOCUMENT))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
