@@ -42,3 +42,17 @@ def test_trigram_queries():
 def test_odd_tables(docs, no_docs):
     assert credentials.find_secrets(docs).count() == docs.count()
     assert credentials.mask_secrets(no_docs).count() == 0
+
+
+def test_private_keys_are_masked_as_a_whole(spark):
+    # Made-up keys for the test: the lines repeat a few letters.
+    lines = ["MIIE" + "aB3+" * 15] * 400 + ["Zz9/" * 5 + "Q=="]
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    fields = ["Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,0F0F", ""]
+    texts = ["\n".join(["Before", begin, *lines, end, "and after"]), "\n".join(["Before", begin, *fields, *lines, end, "and after"]),
+             "\n".join(["Before", begin, *lines, "and after"]), "\n".join(["Before", begin, *fields, *lines, "and after"]),
+             " ".join(["Before", begin, *lines, "and after"]), "\\n".join(['Before "', begin, *lines, end, '" and after']),
+             "\\n".join(['Before "', begin, *lines]) + '" and after']
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    for row in credentials.mask_secrets(docs).collect():
+        assert re.fullmatch(r"Before\W*<SECRET>\W*(n\W*)?and after", row.text.replace("\\n", " ")), (row.doc_id, row.text[:200])

@@ -23,12 +23,21 @@ class Rule(NamedTuple):
     min_length: int = 1
 
 
+# Up to the END line all text belongs to the key.  If that line is missing, the key goes on over lines of base64 and
+# header fields, and over long runs of base64 where line ends became spaces.  Line ends may be escaped, as in JSON.
+# Possessive repeats keep long keys from filling the stack.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:(?:[^-]|-(?!----)){0,30000}+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:(?:[\x20\t]*(?:\r?\n|\\r|\\n))++[\x20\t>]*(?:[A-Z][A-Za-z-]+:\x20[^\r\n\\]*+|[A-Za-z0-9+/=]++(?=[\x20\t]*(?:\r?\n|\\[rn]|[\"']|\Z)))"
+    r"|\x20+(?:[A-Za-z0-9+/]{24,}+=*+|[A-Za-z0-9+/]++=++))*+)")
+
 BASE_KINDS = ["assign", "access", "hex"]
 RULES = [
     Rule("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("repository_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abp]-[A-Za-z0-9-]{10,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
