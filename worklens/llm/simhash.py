@@ -19,7 +19,8 @@ from worklens.session import cut_lineage
 
 PARTS = 4
 BITS = 64 * PARTS
-RADIUS = 7
+RADIUS = 15
+"""One changed word moves about ten bits in a text of 240 words, and more in shorter ones."""
 LANES, LANE = np.uint64(0x0001000100010001), 16
 MOST = (1 << LANE) - 1
 CHUNK = 2048
@@ -90,13 +91,14 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> Da
     counts the query itself where it is among ``prints``.  Null fingerprints match nothing.
     """
     blocks = radius + 1
-    if (BITS // 4) % blocks:
-        raise ValueError(f"{radius + 1} blocks don't divide {BITS // 4} hex digits")
-    width = BITS // 4 // blocks
+    if (BITS // 8) % blocks:
+        raise ValueError(f"{radius + 1} blocks don't divide {BITS // 8} bytes")
+    width = BITS // 8 // blocks
     keys = F.posexplode(F.array(*[F.substring("fingerprint", 1 + b * width, width) for b in range(blocks)]))
     tables = []
     for frame in (prints, queries):
-        distinct = frame.where("fingerprint IS NOT NULL").groupBy("fingerprint").agg(F.count(F.lit(1)).alias("n"))
+        # Bytes take half the room of hex digits in every block's table.
+        distinct = frame.where("fingerprint IS NOT NULL").groupBy(F.unhex("fingerprint").alias("fingerprint")).agg(F.count(F.lit(1)).alias("n"))
         chunk = F.pmod(F.xxhash64("fingerprint"), F.greatest(F.lit(1), F.col("held") / CHUNK).cast("int"))
         rows = distinct.select("fingerprint", "n", keys.alias("block", "key"))
         held = rows.groupBy("block", "key").agg(F.count(F.lit(1)).alias("held"))
@@ -111,23 +113,23 @@ def find_near(prints: DataFrame, queries: DataFrame, radius: int = RADIUS) -> Da
 
 
 def _count_near(radius: int, width: int):
-    def bits(prints: list[str]) -> np.ndarray:
-        return np.frombuffer(bytes.fromhex("".join(prints)), np.uint64).reshape(len(prints), PARTS)
+    def bits(prints: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(prints), np.uint64).reshape(len(prints), PARTS)
 
-    def digits(prints: list[str]) -> np.ndarray:
-        return np.array([[text[i:i + width] for i in range(0, BITS // 4, width)] for text in prints])
+    def cut(prints: list[bytes]) -> np.ndarray:
+        return np.frombuffer(b"".join(prints), f"V{width}").reshape(len(prints), -1)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                stored, blocks, counts = bits(row["prints"]), digits(row["prints"]), np.array(row["counts"])
+                stored, blocks, counts = bits(row["prints"]), cut(row["prints"]), np.array(row["counts"])
                 totals = []
-                for query, own in zip(bits(row["asked"]), digits(row["asked"])):
+                for query, own in zip(bits(row["asked"]), cut(row["asked"])):
                     near = np.bitwise_count(stored ^ query).sum(axis=1) <= radius
                     # A pair with several equal blocks counts in the first one's table only.
                     near &= ~(blocks[:, :row["block"]] == own[:row["block"]]).any(axis=1)
                     totals.append(int(counts[near].sum()))
-                yield pa.RecordBatch.from_pydict({"fingerprint": pa.array(row["asked"], pa.string()),
+                yield pa.RecordBatch.from_pydict({"fingerprint": pa.array([found.hex() for found in row["asked"]], pa.string()),
                                                   "n_near": pa.array(totals, pa.int64())})
     return run
 
@@ -137,7 +139,7 @@ def compare_edits(pairs: DataFrame, query_step: int = 20) -> DataFrame:
 
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next (likeness
     to the edited text and to document next_id, from 0 to 1), and for ids divisible by ``query_step`` n_near: how
-    many documents have a fingerprint within seven bits.  Null texts count as empty.
+    many documents have a fingerprint within ``RADIUS`` bits.  Null texts count as empty.
     """
     prints = cut_lineage(add_fingerprints(
         pairs.select("doc_id", "next_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce("edited", F.lit("")).alias("edited"))
