@@ -2,8 +2,9 @@
 
 Markup is stripped to lines, one for each block.  Lines in menus, forms, adverts and the like weigh nothing.
 The sum of text over a sliding window of lines surges where the article begins and dives where it ends; the
-text between is kept.  An element that holds most of the text around the peak moves both points to its edges,
-so that short first and last paragraphs stay.
+text between is kept.  An article around the peak that holds most of the text moves both points to its edges, so
+that short first and last paragraphs stay.  Without one, the element that holds nearly all text is kept, with the
+lines around it that belong to the text.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import DataFrame, SparkSession
 WINDOW = 3
 DENSE = 0.25
 """Outside the main element, lines belong to the text while their window holds this share of the peak."""
+LONG = 120
+"""Longer lines count as so many characters there, or else one long paragraph would part the others from the text."""
+NEARLY_ALL = 0.9
 HOLDERS = set("main article section div td".split())
 BLOCKS = HOLDERS | set("""html body address aside blockquote button center dd details dialog dl dt fieldset figcaption figure footer form
     h1 h2 h3 h4 h5 h6 head header hr iframe label legend li menu nav ol option p pre select summary table tbody textarea tfoot
@@ -41,17 +45,17 @@ def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
     return tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
 
 
-def page_lines(page: str) -> Iterator[tuple[str, tuple[int, ...]]]:
+def page_lines(page: str) -> Iterator[tuple[str, tuple[tuple[str, int], ...]]]:
     """Text of each block outside menus and the like, and the elements that hold it, outermost first."""
     stack: list[tuple[str, bool, int]] = []
     text: list[str] = []
     aside, at, number = 0, 0, 0
 
-    def line() -> Iterator[tuple[str, tuple[int, ...]]]:
+    def line() -> Iterator[tuple[str, tuple[tuple[str, int], ...]]]:
         said = " ".join(html.unescape("".join(text)).split())
         text.clear()
         if said:
-            yield said, tuple(n for tag, _, n in stack if tag in HOLDERS)
+            yield said, tuple((tag, n) for tag, _, n in stack if tag in HOLDERS)
 
     for found in TOKEN.finditer(page):
         if not aside:
@@ -90,21 +94,31 @@ def main_text(page: str | None) -> str:
     if not lines:
         return ""
     lengths = np.array([len(said) for said, _ in lines])
-    sums = np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]
-    peak = int(sums.argmax())
+    peak = int(_window_sums(lengths).argmax())
     held = {}
     for length, (_, holders) in zip(lengths, lines):
         for holder in holders:
             held[holder] = held.get(holder, 0) + length
-    main = next((h for h in reversed(lines[peak][1]) if held[h] * 2 >= lengths.sum()), None)
+    around = lines[peak][1]
+    article = next((h for h in around if h[0] in ("article", "main") and held[h] * 2 >= lengths.sum()), None)
+    if article is not None:
+        return "\n".join(said for said, holders in lines if article in holders)
+    start, stop = peak, min(peak + WINDOW, len(lines))
+    main = next((h for h in reversed(around) if held[h] >= NEARLY_ALL * lengths.sum()), None)
     if main is not None:
-        return "\n".join(said for said, holders in lines if main in holders)
-    surge = dive = peak
-    while surge and sums[surge - 1] >= DENSE * sums[peak]:
-        surge -= 1
-    while dive + 1 < len(lines) and sums[dive + 1] >= DENSE * sums[peak]:
-        dive += 1
-    return "\n".join(said for said, _ in lines[surge:dive + WINDOW])
+        inside = [i for i, (_, holders) in enumerate(lines) if main in holders]
+        start, stop = inside[0], inside[-1] + 1
+    sums = _window_sums(np.minimum(lengths, LONG))
+    while start and sums[start - 1] >= DENSE * sums.max():
+        start -= 1
+    while stop < len(lines) and sums[max(stop + 1 - WINDOW, 0)] >= DENSE * sums.max():
+        stop += 1
+    return "\n".join(said for said, _ in lines[start:stop])
+
+
+def _window_sums(lengths: np.ndarray) -> np.ndarray:
+    """Sum of the window that begins at each line."""
+    return np.convolve(lengths, np.ones(WINDOW, int))[WINDOW - 1:]
 
 
 def _extract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
