@@ -36,12 +36,26 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def lower_ascii(texts: pa.Array) -> pa.Array:
-    """Lower-case A-Z and leave every other character as it is."""
+def translated(texts: pa.Array, table: bytes) -> pa.Array:
+    """Texts with every byte replaced by ``table``, which has to leave bytes beyond ASCII as they are."""
     texts = pa.concat_arrays([texts.cast(pa.large_string())])
     valid, offsets, data = texts.buffers()
-    lowered = pa.py_buffer((data.to_pybytes() if data else b"").translate(LOWER_ASCII))
-    return pa.Array.from_buffers(pa.large_string(), len(texts), [valid, offsets, lowered], offset=texts.offset)
+    changed = pa.py_buffer((data.to_pybytes() if data else b"").translate(table))
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [valid, offsets, changed], offset=texts.offset)
+
+
+def lower_ascii(texts: pa.Array) -> pa.Array:
+    """Lower-case A-Z and leave every other character as it is."""
+    return translated(texts, LOWER_ASCII)
+
+
+def word_places(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All words of all texts, and for each the number of its text; null texts have none."""
+    parts = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+    words, bounds = parts.flatten(), parts.offsets.to_numpy()
+    filled = pc.greater(pc.binary_length(words), 0)
+    owners = np.repeat(np.arange(len(texts)), np.diff(bounds))
+    return words.filter(filled), owners[filled.to_numpy(zero_copy_only=False)]
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
