@@ -1,9 +1,10 @@
 """Near-duplicate documents by a chosen-path join over minwise tokens.
 
 A document is the set of its five-word shingles, and 64 minwise tokens stand for it: two documents agree in each
-with a chance equal to their Jaccard similarity.  Ten independent trees branch the documents by one token, and
-nodes that are still large by further ones, until a node is small enough to compare all its members.  Links are
-confirmed on the full sets.  The first trees only name the links that would connect a node (a spanning forest of
+with a chance equal to their Jaccard similarity.  Twelve independent trees branch the documents by one token, and
+nodes that are still large by further ones, until a node is small enough to compare all its members.  Large nodes of
+documents that are all alike don't branch: they are linked to their most typical member.  Links are confirmed on the
+full sets.  The first trees only name the links that would connect a node (a spanning forest of
 the most similar members).  Then the full sets of similar members that are still apart are compared in all nodes.
 """
 
@@ -13,7 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from worklens.llm import words
@@ -23,19 +24,18 @@ from worklens.session import cut_lineage
 SHINGLE = 5
 PERCENT = 75
 TOKENS = 64
-TREES = 10
-"""Two documents at the least similarity miss each other in all trees once in a million times."""
+TREES = 12
+"""Two documents at the least similarity miss each other in all trees once in a million times; if half of both is a
+passage that very many documents share, once in a few thousand times."""
 FIRST_TREES = 3
 """Trees that name links to confirm one by one; they connect almost everything."""
 SMALL = 500
-BRANCHES = 3
-"""Ways in which each document of a large node goes on, since any one token may part a pair."""
+PROBED = 64
+"""Members of a large node that show which tokens are typical of it."""
+FEW = 200
+"""If no more members of a large node are unlike its most typical one, they are compared with everyone."""
 LEAST_AGREED = 36
 """Tokens of 64 in which a pair must agree to be confirmed: 3.5 standard deviations below the least similarity."""
-SETTLED = 55
-"""Members of a large node that agree with its pivot in so many tokens are linked to it."""
-BESIDE = SETTLED + LEAST_AGREED - TOKENS
-"""Members that agree with the pivot in fewer tokens can't be similar to a settled one."""
 FACTORS = words.mixed(np.arange(1, TOKENS + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -71,46 +71,60 @@ def _agreed(left: str, right: str) -> Column:
     return F.size(F.filter(F.zip_with(left, right, lambda a, b: a == b), lambda same: same))
 
 
-def _tree_nodes(sets: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """Small nodes of all trees (tree, node, doc_id), and pairs (a, b) of pivots of large nodes with members."""
-    tops = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.xxhash64(t, F.get("tokens", t)))
-    nodes = cut_lineage(_shared(sets.select("doc_id", F.posexplode(tops).alias("tree", "node"))))
-    small, pairs = nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"), None
-    large = nodes.where(F.col("held") > SMALL)
-    while not large.isEmpty():
-        # The oldest member is most often the one that the others were copied from, and so the closest to all.
-        pivots = large.groupBy("node").agg(F.min("doc_id").alias("pivot"))
-        pivots = pivots.join(sets.select(F.col("doc_id").alias("pivot"), F.col("tokens").alias("pivot_tokens")), "pivot")
-        members = cut_lineage(large.join(pivots, "node").join(sets.select("doc_id", "tokens"), "doc_id")
-                              .withColumn("agreed", _agreed("tokens", "pivot_tokens")).where("doc_id <> pivot")
-                              .select("doc_id", "pivot", "tree", "node", "held", "agreed", "tokens", "pivot_tokens"))
-        linked = members.where(F.col("agreed") >= LEAST_AGREED).select(
-            F.least("doc_id", "pivot").alias("a"), F.greatest("doc_id", "pivot").alias("b"))
-        pairs = linked if pairs is None else pairs.unionByName(linked)
-        # So many more tokens bring even a node of barely similar documents down to a small one.
-        more = F.ceil(F.log(F.col("held") / SMALL) / F.log(F.lit(100 / PERCENT))).cast("int")
-        paths = F.transform(F.sequence(F.lit(1), F.lit(BRANCHES)), lambda branch: F.xxhash64("node", branch, F.transform(
-            F.sequence(F.lit(1), F.col("more")),
-            lambda step: F.get("tokens", F.pmod(F.xxhash64("node", branch, step), F.lit(TOKENS)).cast("int")))))
-        parted = (members.where(F.col("agreed") < SETTLED).withColumn("more", F.greatest(more, F.lit(1)))
-                  .select("doc_id", "tree", F.explode(paths).alias("node")))
-        nodes = cut_lineage(_shared(parted.unionByName(_beside_pivots(members))))
-        small = small.unionByName(nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"))
-        large = nodes.where(F.col("held") > SMALL)
-    return small, pairs
-
-
-def _beside_pivots(members: DataFrame) -> DataFrame:
-    """Nodes for links between members that are settled and others.
-
-    If two members are more similar to each other than one of them is to the pivot, they share a token that the
-    pivot lacks.  So members go on by each such token, where at least one of those that share it isn't settled.
+def _next_node(level: int) -> Column:
+    """Name of the node that a document goes to in its tree; each tree has an order of tokens of its own."""
+    return F.get("tokens", (F.col("tree") + level * (TREES + 1)) % TOKENS)
+
+
+def _tree_nodes(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """Small nodes of all trees (tree, node, doc_id), and the links (a, b) found in large ones.
+
+    In a large node, the most typical member is compared with all others.  If nearly all are linked to it, the few
+    that aren't are compared with everyone, in small nodes that share them.  Otherwise the whole node branches.
     """
-    lacked = F.transform("tokens", lambda token, at: F.when(token != F.get("pivot_tokens", at), F.xxhash64("pivot", at, token)))
-    near = (members.where(F.col("agreed") >= BESIDE).dropDuplicates(["doc_id", "pivot"])
-            .select("doc_id", "agreed", F.explode(F.array_compact(lacked)).alias("node")))
-    unsettled = near.groupBy("node").agg(F.min("agreed").alias("least")).where(F.col("least") < SETTLED)
-    return near.join(unsettled, "node", "left_semi").select("doc_id", F.lit(TREES).alias("tree"), "node")
+    trees = sets.select("doc_id", "tokens", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
+    nodes, level = cut_lineage(_shared(trees.select("tree", F.xxhash64("tree", _next_node(0)).alias("node"), "doc_id"))), 0
+    small, large, links = nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id"), nodes.where(F.col("held") > SMALL), None
+    while not large.isEmpty():
+        members, found = _link_to_typical(large, sets, docs, links)
+        links = found if links is None else links.unionByName(found)
+        blocks = F.ceil(F.col("held") / SMALL).cast("int")
+        own = F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
+        shared = F.explode(F.when(F.col("linked"), own).otherwise(F.sequence(F.lit(0), blocks - 1)))
+        small = small.unionByName(members.where(F.col("apart").between(1, FEW)).select("tree", "node", "doc_id", shared.alias("block"))
+                                  .select("tree", F.xxhash64("node", "block").alias("node"), "doc_id"))
+        level += 1
+        branched = members.where(F.col("apart") > FEW).join(sets.select("doc_id", "tokens"), "doc_id")
+        nodes = cut_lineage(_shared(branched.select("tree", F.xxhash64("node", _next_node(level)).alias("node"), "doc_id")))
+        small, large = small.unionByName(nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id")), nodes.where(F.col("held") > SMALL)
+    return small, links
+
+
+def _typical(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The most frequent token at each place, over a few members of each node."""
+    for nodes, _, _, tokens in _sketched_nodes(batches):
+        most = (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[:1]), pa.array([tokens[most, np.arange(TOKENS)]], pa.list_(pa.int32()))], ["node", "typical"])
+
+
+def _link_to_typical(large: DataFrame, sets: DataFrame, docs: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
+    """Members of large nodes, each with whether it is linked to the most typical one and how many aren't; and new links."""
+    order = Window.partitionBy("node").orderBy(F.xxhash64("doc_id"), "doc_id")
+    some = large.withColumn("place", F.row_number().over(order)).where(F.col("place") <= PROBED).withColumn("component_id", F.col("doc_id"))
+    typical = _by_node(some.join(sets.select("doc_id", "tokens"), "doc_id"), "tokens").mapInArrow(_typical, "node long, typical array<int>")
+    members = cut_lineage(large.join(typical, "node").join(sets.select("doc_id", "tokens"), "doc_id")
+                          .select("tree", "node", "held", "doc_id", _agreed("tokens", "typical").alias("agreed")))
+    pivots = members.groupBy("node").agg(F.min_by("doc_id", F.struct(-F.col("agreed"), "doc_id")).alias("pivot"))
+    members = members.join(pivots, "node").withColumns({"a": F.least("doc_id", "pivot"), "b": F.greatest("doc_id", "pivot")})
+    pairs = members.where((F.col("agreed") >= LEAST_AGREED) & (F.col("a") < F.col("b"))).select("a", "b").distinct()
+    if known is not None:
+        pairs = pairs.join(known, ["a", "b"], "left_anti")
+    found = cut_lineage(confirmed(cut_lineage(pairs), docs))
+    links = (found if known is None else found.unionByName(known)).withColumn("found", F.lit(True))
+    members = members.join(links, ["a", "b"], "left").select(
+        "tree", "node", "held", "doc_id", (F.col("found").isNotNull() | (F.col("a") == F.col("b"))).alias("linked"))
+    members = cut_lineage(members)
+    return members.join(members.groupBy("node").agg(F.count_if(~F.col("linked")).alias("apart")), "node"), found
 
 
 def _shared(members: DataFrame) -> DataFrame:
@@ -269,11 +283,11 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     first = cut_lineage(filled.groupBy("set_name").agg(F.min(F.struct("doc_id", "tokens")).alias("one"))
                         .select("set_name", "one.doc_id", "one.tokens"))
     sets = first.select("doc_id", "tokens")
-    nodes, pivot_pairs = _tree_nodes(sets)
+    nodes, pivot_links = _tree_nodes(sets, docs)
     named = _by_node(nodes.where(F.col("tree") < FIRST_TREES).withColumn("component_id", F.col("doc_id"))
                      .join(sets.select("doc_id", "tokens"), "doc_id"), "tokens").mapInArrow(_name_links, "a long, b long")
-    pairs = cut_lineage((named if pivot_pairs is None else named.union(pivot_pairs)).distinct())
-    links = cut_lineage(confirmed(pairs, docs))
+    links = cut_lineage(confirmed(cut_lineage(named.distinct()), docs))
+    links = links if pivot_links is None else links.union(pivot_links)
     more = cut_lineage(remaining_links(nodes, sets, components(links), docs))
     groups = components(links.union(more))
 
