@@ -29,10 +29,10 @@ TREES = 12
 passage that very many documents share, once in a few thousand times."""
 FIRST_TREES = 3
 """Trees that name links to confirm one by one; they connect almost everything."""
-SMALL = 500
+SMALL = 2000
 PROBED = 64
 """Members of a large node that show which tokens are typical of it."""
-FEW = 200
+FEW = 1000
 """If no more members of a large node are unlike its most typical one, they are compared with everyone."""
 LEAST_AGREED = 36
 """Tokens of 64 in which a pair must agree to be confirmed: 3.5 standard deviations below the least similarity."""
@@ -54,17 +54,20 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
 
 def _sketch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in words.slices(batches):
-        sizes, names, tokens = [], [], []
+        sizes, names, tokens, marks = [], [], [], []
         for found in shingle_sets(part.column("text")):
             sizes.append(len(found))
             names.append(f"{len(found):x}-{words.mixed(found).sum():x}-{words.mixed(found ^ words.GOLDEN).sum():x}")
             least = np.full(TOKENS, np.iinfo(np.uint64).max, np.uint64)
             for at in range(0, len(found), 4096):
                 least = np.minimum(least, (found[at:at + 4096, None] * FACTORS).min(axis=0))
-            tokens.append((words.mixed(least) >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            least = words.mixed(least)
+            tokens.append((least >> np.uint64(32)).astype(np.uint32).view(np.int32))
+            marks.append(least.astype(np.uint8).tobytes())
         yield pa.RecordBatch.from_arrays(
             [part.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.string()),
-             pa.array(tokens, pa.list_(pa.int32()))], ["doc_id", "n_shingles", "set_name", "tokens"])
+             pa.array(tokens, pa.list_(pa.int32())), pa.array(marks, pa.binary())],
+            ["doc_id", "n_shingles", "set_name", "tokens", "marks"])
 
 
 def _agreed(left: str, right: str) -> Column:
@@ -102,9 +105,14 @@ def _tree_nodes(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame
 
 def _typical(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The most frequent token at each place, over a few members of each node."""
-    for nodes, _, _, tokens in _sketched_nodes(batches):
-        most = (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)
-        yield pa.RecordBatch.from_arrays([pa.array(nodes[:1]), pa.array([tokens[most, np.arange(TOKENS)]], pa.list_(pa.int32()))], ["node", "typical"])
+    for table, edges in _whole_nodes(batches):
+        nodes, all_tokens = table.column("node").to_numpy(), table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        found = []
+        for start, stop in zip(edges, edges[1:]):
+            tokens = all_tokens[start:stop]
+            most = (tokens[:, None] == tokens).sum(axis=1).argmax(axis=0)
+            found.append(tokens[most, np.arange(TOKENS)])
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[edges[:-1]]), pa.array(found, pa.list_(pa.int32()))], ["node", "typical"])
 
 
 def _link_to_typical(large: DataFrame, sets: DataFrame, docs: DataFrame, known: DataFrame | None) -> tuple[DataFrame, DataFrame]:
@@ -148,21 +156,26 @@ def _whole_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Table,
 
 
 def _sketched_nodes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
-    """doc_id, component_id and tokens of one node after the other."""
+    """Node, doc_id, component_id and marks of one node's members after the other's."""
     for table, edges in _whole_nodes(batches):
         docs, groups = table.column("doc_id").to_numpy(), table.column("component_id").to_numpy()
-        tokens = table.column("tokens").combine_chunks().flatten().to_numpy().reshape(-1, TOKENS)
+        marks = np.frombuffer(b"".join(table.column("marks").to_pylist()), np.uint8).reshape(-1, TOKENS)
         nodes = table.column("node").to_numpy()
         for start, stop in zip(edges, edges[1:]):
-            yield nodes[start:stop], docs[start:stop], groups[start:stop], tokens[start:stop]
+            yield nodes[start:stop], docs[start:stop], groups[start:stop], marks[start:stop]
+
+
+def _alike(marks: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """In how many tokens each member agrees with one of them."""
+    return np.count_nonzero(marks == own, axis=1)
 
 
-def _forest(docs: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
+def _forest(docs: np.ndarray, marks: np.ndarray) -> Iterator[tuple[int, int]]:
     """Pairs that connect the members through their most similar ones."""
     best, parent, waiting, at = np.zeros(len(docs), int), np.zeros(len(docs), int), np.ones(len(docs), bool), 0
     for _ in range(len(docs) - 1):
         waiting[at] = False
-        agreed = (tokens == tokens[at]).sum(axis=1)
+        agreed = _alike(marks, marks[at])
         closer = agreed > best
         best[closer], parent[closer] = agreed[closer], at
         at = int(np.where(waiting, best, -1).argmax())
@@ -171,8 +184,8 @@ def _forest(docs: np.ndarray, tokens: np.ndarray) -> Iterator[tuple[int, int]]:
 
 
 def _name_links(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, docs, _, tokens in _sketched_nodes(batches):
-        yield _pairs(list(_forest(docs, tokens)))
+    for _, docs, _, marks in _sketched_nodes(batches):
+        yield _pairs(list(_forest(docs, marks)))
 
 
 def _pairs(pairs: list[tuple[int, int]] | np.ndarray) -> pa.RecordBatch:
@@ -182,9 +195,8 @@ def _pairs(pairs: list[tuple[int, int]] | np.ndarray) -> pa.RecordBatch:
 
 def _still_apart(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Members that seem similar to one of another component in their node."""
-    for nodes, docs, groups, tokens in _sketched_nodes(batches):
-        similar = np.array([(((tokens == own).sum(axis=1) >= LEAST_AGREED) & (groups != group)).any()
-                            for own, group in zip(tokens, groups)])
+    for nodes, docs, groups, marks in _sketched_nodes(batches):
+        similar = np.array([((_alike(marks, own) >= LEAST_AGREED) & (groups != group)).any() for own, group in zip(marks, groups)])
         if similar.any():
             yield pa.RecordBatch.from_pydict({"node": nodes[similar], "doc_id": docs[similar], "component_id": groups[similar]})
 
@@ -225,8 +237,8 @@ def remaining_links(nodes: DataFrame, sets: DataFrame, groups: DataFrame, docs:
     """Links (a, b) across components, from comparing full sets inside each node."""
     members = nodes.join(groups, "doc_id", "left").withColumn("component_id", F.coalesce("component_id", "doc_id"))
     apart = members.groupBy("node").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high")).where("low < high")
-    members = members.join(apart, "node", "left_semi").join(sets.select("doc_id", "tokens"), "doc_id")
-    similar = cut_lineage(_by_node(members, "tokens").mapInArrow(_still_apart, "node long, doc_id long, component_id long"))
+    members = members.join(apart, "node", "left_semi").join(sets.select("doc_id", "marks"), "doc_id")
+    similar = cut_lineage(_by_node(members, "marks").mapInArrow(_still_apart, "node long, doc_id long, component_id long"))
     ids = cut_lineage(similar.select("doc_id").distinct())
     texts = docs.join(sized(ids, ids.count()), "doc_id", "left_semi")
     return _by_node(similar.join(texts, "doc_id"), "text").mapInArrow(_compare_sets, "a long, b long").distinct()
@@ -277,15 +289,15 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     are judged each by its own text.  Other columns are not read.
     """
     docs = docs.select("doc_id", "text")
-    sketches = cut_lineage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_name string, tokens array<int>"))
+    sketches = cut_lineage(docs.mapInArrow(_sketch, "doc_id long, n_shingles long, set_name string, tokens array<int>, marks binary"))
     filled = sketches.where("n_shingles > 0 AND doc_id IS NOT NULL")
     # Copies have the same set, so only the first document of each goes through the trees.
-    first = cut_lineage(filled.groupBy("set_name").agg(F.min(F.struct("doc_id", "tokens")).alias("one"))
-                        .select("set_name", "one.doc_id", "one.tokens"))
-    sets = first.select("doc_id", "tokens")
+    first = cut_lineage(filled.groupBy("set_name").agg(F.min(F.struct("doc_id", "tokens", "marks")).alias("one"))
+                        .select("set_name", "one.*"))
+    sets = first.select("doc_id", "tokens", "marks")
     nodes, pivot_links = _tree_nodes(sets, docs)
     named = _by_node(nodes.where(F.col("tree") < FIRST_TREES).withColumn("component_id", F.col("doc_id"))
-                     .join(sets.select("doc_id", "tokens"), "doc_id"), "tokens").mapInArrow(_name_links, "a long, b long")
+                     .join(sets.select("doc_id", "marks"), "doc_id"), "marks").mapInArrow(_name_links, "a long, b long")
     links = cut_lineage(confirmed(cut_lineage(named.distinct()), docs))
     links = links if pivot_links is None else links.union(pivot_links)
     more = cut_lineage(remaining_links(nodes, sets, components(links), docs))
