@@ -90,7 +90,7 @@ def test_first_of_two_updates_to_one_version_is_applied(spark):
     entries = judged.tables["task_history"].exceptAll(ws.task_history).collect()
     assert [(e["action"], e["changes"]) for e in entries] == [("updated", '{"title": "Новый \\"щит\\"", "deadline": null}')]
     notes = judged.tables["notifications"].exceptAll(ws.notifications).collect()
-    assert [(n["user_id"], n["message"]) for n in notes] == [(task["assignee_id"], MESSAGES["deadline_cleared"] % 'Новый "щит"')]
+    assert [(n["user_id"], n["message"]) for n in notes] == [(task["assignee_id"], MESSAGES["deadline_cleared"] % task["title"])]
 
 
 def test_comment_reaches_assignee_and_creator_but_not_its_author(spark):

@@ -31,10 +31,11 @@ from worklens.sources.request_log import requests_for
 
 @dataclass
 class Judged:
-    """Outcome per request, and the new version of each changed table by its name."""
+    """Outcome per request, the new version of each changed table by its name, and whom the requests notify."""
 
     outcomes: DataFrame
     tables: dict[str, DataFrame]
+    notes: DataFrame | None = None
 
 
 def with_notifications(notifications: DataFrame, new: DataFrame) -> DataFrame:
@@ -127,7 +128,7 @@ def create_tasks(requests: DataFrame, users: DataFrame, projects: DataFrame, dep
         (F.col("_p").isNull() | F.col("_d").isNull() | (F.col("board").isNotNull() & F.col("_b").isNull()), 422),
         otherwise=201,
     )
-    judged = r.withColumn("code", code)
+    judged = cut_lineage(r.withColumn("code", code))
     base = tasks.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     accepted = judged.where(F.col("code") == 201).crossJoin(F.broadcast(base))
     task_id = F.col("_base") + F.col("request_id")
@@ -148,7 +149,7 @@ def create_tasks(requests: DataFrame, users: DataFrame, projects: DataFrame, dep
         F.lit("assigned").alias("type"), F.format_string(MESSAGES["task_created"], VR.trimmed("title")).alias("message"),
         F.col("received_at").alias("created_at"))
     return Judged(judged.select("request_id", "code"),
-                  {"tasks": tasks.unionByName(new), "notifications": with_notifications(notifications, notes)})
+                  {"tasks": tasks.unionByName(new), "notifications": with_notifications(notifications, notes)}, notes)
 
 
 def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame, history: DataFrame,
@@ -178,7 +179,7 @@ def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame, history
         (F.coalesce(json_long(F.col("v"), "version") != F.col("t_version"), F.lit(True)), 409),
         otherwise=200,
     )
-    judged = r.withColumn("code", code)
+    judged = cut_lineage(r.withColumn("code", code))
     deadline = F.to_timestamp(VR.trimmed("deadline"))
     # A position that the column can't hold leaves the old one.
     values = {"title": VR.trimmed("title"), "description": VR.trimmed("description"), "priority": VR.trimmed("priority"),
@@ -196,7 +197,7 @@ def patch_tasks(requests: DataFrame, tasks: DataFrame, users: DataFrame, history
     new_tasks = joined.select(*[changed[name].alias(name) if name in changed else F.col(name) for name in tasks.columns])
 
     applied = joined.where(F.col("p").isNotNull()).select(
-        "p.*", F.col("id").alias("task_id"), "assignee_id", changed["title"].alias("task_title"))
+        "p.*", F.col("id").alias("task_id"), "assignee_id", F.col("title").alias("task_title"))
     base = history.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     entries = applied.crossJoin(F.broadcast(base)).select(
         (F.col("_base") + F.col("request_id")).alias("id"), "task_id", F.col("actor_id").alias("user_id"),
@@ -230,13 +231,14 @@ def apply_comment_changes(requests: DataFrame, comments: DataFrame, tasks: DataF
     code = _code(
         (~_active(), 401),
         (F.col("a_role") == "admin", 403),
+        (~VR.digits(F.col("entity_id")) | ((F.col("op") != "add") & ~VR.digits(F.col("sub_id"))), 422),
         ((F.col("op") != "delete") & ~body_ok, 422),
         (~in_scope(), 404),
         ((F.col("op") != "add") & (F.col("c_id").isNull()
                                    | ((F.col("a_role") == "expert") & (F.col("c_author") != F.col("actor_id")))), 404),
         otherwise=F.when(F.col("op") == "add", 201).when(F.col("op") == "edit", 200).otherwise(204),
     )
-    judged = r.withColumn("code", code)
+    judged = cut_lineage(r.withColumn("code", code))
     ok = judged.where(F.col("code") < 300)
     base = comments.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     added = ok.where(F.col("op") == "add").crossJoin(F.broadcast(base)).select(
@@ -254,7 +256,7 @@ def apply_comment_changes(requests: DataFrame, comments: DataFrame, tasks: DataF
         "request_id", "actor_id", "task_id", F.lit("comment").alias("type"), F.lit(MESSAGES["comment"]).alias("message"),
         F.col("received_at").alias("created_at"), F.posexplode(people).alias("place", "user_id"))
     return Judged(judged.select("request_id", "code"),
-                  {"comments": new_comments, "notifications": with_notifications(notifications, notes)})
+                  {"comments": new_comments, "notifications": with_notifications(notifications, notes)}, notes)
 
 
 def append_checklist_items(requests: DataFrame, items: DataFrame, tasks: DataFrame, users: DataFrame) -> Judged:
@@ -370,6 +372,7 @@ def apply_board_changes(requests: DataFrame, boards: DataFrame, projects: DataFr
     code = _code(
         (~_active(), 401),
         (~F.col("a_role").isin(*TOP_ROLES), 403),
+        (~is_uuid(F.col("entity_id")) | ((op != "create") & ~is_uuid(F.col("sub_id"))), 422),
         ((op != "delete") & ~VR.text_between("name", 2, 200), 422),
         ((op == "create") & F.col("_p").isNull(), 422),
         ((op != "create") & F.col("_b").isNull(), 404),

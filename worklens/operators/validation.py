@@ -18,8 +18,13 @@ from worklens.model import PRIORITIES, STATUSES
 
 
 
+def sent(key: str) -> Column:
+    """A string member as sent; only free text may be padded."""
+    return json_string(F.col("v"), key)
+
+
 def trimmed(key: str) -> Column:
-    return js_trim(json_string(F.col("v"), key))
+    return js_trim(sent(key))
 
 
 def text_between(key: str, lo: int, hi: int) -> Column:
@@ -33,7 +38,7 @@ def present(key: str) -> Column:
 
 
 def uuid_member(key: str) -> Column:
-    return is_uuid(trimmed(key))
+    return is_uuid(sent(key))
 
 
 def nullable_uuid(key: str) -> Column:
@@ -42,7 +47,7 @@ def nullable_uuid(key: str) -> Column:
 
 
 def one_of(key: str, values: list[str]) -> Column:
-    return F.coalesce(trimmed(key).isin(*values), F.lit(False))
+    return F.coalesce(sent(key).isin(*values), F.lit(False))
 
 
 def failures(rules: list[tuple[str, Column]], body_required: bool = True) -> Column:
@@ -66,7 +71,7 @@ def task_create_rules() -> list[tuple[str, Column]]:
         ("assigneeId", nullable_uuid("assigneeId")),
         ("priority", one_of("priority", PRIORITIES)),
         ("deadline", ~present("deadline") | json_is_null(F.col("v"), "deadline")
-         | F.coalesce(is_iso_utc_instant(trimmed("deadline")), F.lit(False))),
+         | F.coalesce(is_iso_utc_instant(sent("deadline")), F.lit(False))),
         ("boardId", nullable_uuid("boardId")),
     ]
 
@@ -88,7 +93,7 @@ def task_patch_rules() -> list[tuple[str, Column]]:
         ("priority", ~present("priority") | one_of("priority", PRIORITIES)),
         ("status", ~present("status") | one_of("status", STATUSES)),
         ("deadline", ~present("deadline") | json_is_null(F.col("v"), "deadline")
-         | F.coalesce(is_iso_utc_instant(trimmed("deadline")), F.lit(False))),
+         | F.coalesce(is_iso_utc_instant(sent("deadline")), F.lit(False))),
         ("position", ~present("position") | F.coalesce(json_is_integer(F.col("v"), "position") & (position >= 0), F.lit(False))),
         ("assigneeId", nullable_uuid("assigneeId")),
     ]

@@ -48,13 +48,13 @@ COMMAND_SCHEMA = (
     "request_id long, task_id long, received_at timestamp, kind string, code int, from_assignee string, "
     "assignee_id string, status string, current_stage string, reason string, return_reason string, return_count int, "
     "version int, title string, description string, priority string, deadline timestamp, deadline_set boolean, "
-    "position int, fields array<string>, actor_id string, creator_id string, task_title string"
+    "position int, fields array<string>, actor_id string, creator_id string, task_title string, target_id string"
 )
 
 
-def workflow_commands(requests: DataFrame, users: DataFrame) -> DataFrame:
+def workflow_commands(requests: DataFrame, users: DataFrame, distinct: bool = True) -> DataFrame:
     """Workflow requests with actor and target looked up and fields checked."""
-    r = requests_for(requests, "POST", "/api/tasks/{id}/workflow")
+    r = requests_for(requests, "POST", "/api/tasks/{id}/workflow", distinct)
     actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("a_role"),
                           F.col("department_id").alias("a_dept"), F.col("status").alias("a_status"))
     targets = users.select(F.col("id").alias("target_id"), F.col("role").alias("g_role"),
@@ -68,9 +68,9 @@ def workflow_commands(requests: DataFrame, users: DataFrame) -> DataFrame:
     return r.join(actors, "actor_id", "left").join(targets, "target_id", "left")
 
 
-def patch_commands(requests: DataFrame, users: DataFrame) -> DataFrame:
+def patch_commands(requests: DataFrame, users: DataFrame, distinct: bool = True) -> DataFrame:
     """Partial task updates with actor looked up and fields checked."""
-    r = requests_for(requests, "PATCH", "/api/tasks/{id}")
+    r = requests_for(requests, "PATCH", "/api/tasks/{id}", distinct)
     v = F.col("v")
     actors = users.select(F.col("id").alias("actor_id"), F.col("role").alias("a_role"),
                           F.col("department_id").alias("a_dept"), F.col("status").alias("a_status"))
@@ -100,7 +100,7 @@ def _visible(role, actor, actor_dept, state) -> bool:
     return False
 
 
-def _none(x):
+def none_for_missing(x):
     return None if x is None or (isinstance(x, float) and x != x) or x is pd.NaT else x
 
 
@@ -206,7 +206,7 @@ def fold_commands(rows: list[dict], state: dict | None, sequential: bool = True)
                "from_assignee": base["assignee_id"] if base else None,
                "fields": [str(f) for f in c["fields"]] if c["kind"] == "patch" and c["fields"] is not None else None,
                "deadline_set": None, "creator_id": base["creator_id"] if base else None,
-               "task_title": base["title"] if base else None}
+               "task_title": base["title"] if base else None, "target_id": c["target_id"]}
         if new is not None:
             rec.update({k: new[k] for k in ("assignee_id", "status", "current_stage", "return_reason",
                                              "return_count", "version", "title", "description", "priority",
@@ -218,7 +218,7 @@ def fold_commands(rows: list[dict], state: dict | None, sequential: bool = True)
     return out, state
 
 
-def _initial_state(c: dict) -> dict | None:
+def initial_state(c: dict) -> dict | None:
     if not c["s_exists"]:
         return None
     state = {k: c["s_" + k] for k in STATE_COLUMNS}
@@ -234,21 +234,22 @@ def _fold_partition(batches, sequential: bool):
     for pdf in batches:
         out = []
         for raw in pdf.to_dict("records"):
-            c = {k: _none(v) for k, v in raw.items()}
+            c = {k: none_for_missing(v) for k, v in raw.items()}
             if c["_key"] != key:
-                key, state = c["_key"], _initial_state(c)
+                key, state = c["_key"], initial_state(c)
             recs, new_state = fold_commands([c], state, True)
             if sequential:
                 state = new_state
             out.extend(recs)
-        yield _typed(pd.DataFrame(out))
+        yield typed_records(pd.DataFrame(out))
 
 
-def _typed(df: pd.DataFrame) -> pd.DataFrame:
-    """Give the fold's records the column types of COMMAND_SCHEMA."""
-    cols = [c.split(" ")[0] for c in COMMAND_SCHEMA.split(", ")]
+def typed_records(df: pd.DataFrame, schema: str = COMMAND_SCHEMA) -> pd.DataFrame:
+    """Give the fold's records the column types of ``schema``."""
+    cols = [c.split(" ")[0] for c in schema.split(", ")]
     df = df.reindex(columns=cols)
-    df["received_at"] = pd.to_datetime(df["received_at"])
+    if "received_at timestamp" in schema:
+        df["received_at"] = pd.to_datetime(df["received_at"])
     ints = ("request_id", "task_id", "code", "return_count", "version", "position")
     for c in cols:
         if c in ("received_at", "fields"):
@@ -263,14 +264,13 @@ def _typed(df: pd.DataFrame) -> pd.DataFrame:
     return df
 
 
-def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, sequential: bool = True,
-                        include_patches: bool = True) -> DataFrame:
-    """One row per workflow (and patch) request with its code and, when
-    accepted, the task state it leaves."""
-    wf = workflow_commands(requests, users)
+def task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, include_patches: bool = True,
+                  distinct: bool = True) -> DataFrame:
+    """Workflow (and patch) requests, each with the snapshot's state of its task; ``_key`` names the task."""
+    wf = workflow_commands(requests, users, distinct)
     cmds = wf
     if include_patches:
-        cmds = wf.unionByName(patch_commands(requests, users), allowMissingColumns=True)
+        cmds = wf.unionByName(patch_commands(requests, users, distinct), allowMissingColumns=True)
     else:
         cmds = wf.withColumns({"fields": F.lit(None).cast("array<string>"), "p_version": F.lit(None).cast("long"),
                                "p_title": F.lit(None).cast("string"), "p_description": F.lit(None).cast("string"),
@@ -281,7 +281,14 @@ def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame,
     cmds = cmds.join(snap, "task_id", "left").withColumn("s_exists", F.coalesce("s_exists", F.lit(False)))
     keyed = cmds.withColumn("_key", F.coalesce(F.col("task_id"), -F.col("request_id")))
     # Deadlines travel as text: the fold only passes them on, and pandas knows no dates after 2262.
-    keyed = keyed.withColumns({c: F.col(c).cast("string") for c in ("p_deadline", "s_deadline")})
+    return keyed.withColumns({c: F.col(c).cast("string") for c in ("p_deadline", "s_deadline")})
+
+
+def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, sequential: bool = True,
+                        include_patches: bool = True) -> DataFrame:
+    """One row per workflow (and patch) request with its code and, when
+    accepted, the task state it leaves."""
+    keyed = task_commands(requests, tasks, users, include_patches)
     # One shuffle by task; each partition is then folded in request order.
     ordered = keyed.repartition("_key").sortWithinPartitions("_key", "received_at", "request_id")
     folded = ordered.mapInPandas(lambda it: _fold_partition(it, sequential),
@@ -326,14 +333,15 @@ def derive_task_history(judged: DataFrame, history: DataFrame) -> DataFrame:
             .withColumn("id", F.col("_base") + F.col("id")).drop("_base"))
 
 
-def derive_notifications(judged: DataFrame) -> DataFrame:
-    """Notifications of accepted commands, never to the actor: the new holder
-    of a hand-over, the creator on close, the assignee on deadline edits."""
+def notified_by_commands(judged: DataFrame) -> DataFrame:
+    """Whom accepted commands concern: whoever a hand-over or close names, the
+    creator on close, the assignee on deadline edits; ``place`` tells the two
+    people of one request apart."""
     ok = judged.where(F.col("code") == 200)
     wf = ok.where(F.col("kind") == "workflow")
     returned = F.col("return_reason").isNotNull() & (F.col("return_count") > 0)
-    to_target = wf.where(F.col("assignee_id").isNotNull() & (F.col("status") != CLOSED)).select(
-        "request_id", "task_id", F.col("assignee_id").alias("user_id"),
+    to_target = wf.where(F.col("target_id").isNotNull()).select(
+        "request_id", "task_id", F.col("target_id").alias("user_id"),
         F.when(returned, "returned").otherwise("assigned").alias("type"),
         F.when(returned, F.format_string(MESSAGES["returned"], F.col("return_reason")))
         .otherwise(F.format_string(MESSAGES["handed_over"], F.col("task_title"))).alias("message"),
@@ -347,8 +355,13 @@ def derive_notifications(judged: DataFrame) -> DataFrame:
         F.when(F.col("deadline_set"), F.format_string(MESSAGES["deadline_set"], F.col("task_title")))
         .otherwise(F.format_string(MESSAGES["deadline_cleared"], F.col("task_title"))).alias("message"),
         F.col("received_at").alias("created_at"), "actor_id")
-    allx = to_target.unionByName(closed).unionByName(dl)
-    return allx.where(F.col("user_id").isNotNull() & (F.col("user_id") != F.col("actor_id"))).drop("actor_id")
+    return to_target.unionByName(dl).withColumn("place", F.lit(0)).unionByName(closed.withColumn("place", F.lit(1)))
+
+
+def derive_notifications(judged: DataFrame) -> DataFrame:
+    """Notifications of accepted commands, never to the actor."""
+    found = notified_by_commands(judged)
+    return found.where(F.col("user_id").isNotNull() & (F.col("user_id") != F.col("actor_id"))).drop("actor_id", "place")
 
 
 def task_versions(judged: DataFrame, tasks: DataFrame) -> DataFrame:

@@ -101,15 +101,18 @@ def parse_request_log(requests: DataFrame) -> DataFrame:
     )
 
 
-def requests_for(requests: DataFrame, method: str, template: str) -> DataFrame:
+def requests_for(requests: DataFrame, method: str, template: str, distinct: bool = True) -> DataFrame:
     """Distinct requests of one route, with ``entity_id``, ``sub_id``, a
-    parsed body ``v`` (NULL unless a JSON object) and the query string."""
+    parsed body ``v`` (NULL unless a JSON object) and the query string.
+
+    Streams pass ``distinct=False`` if they drop copies in a state of their own.
+    """
     prefix = template.split("{")[0].rstrip("/") or "/"
     pat = route_pattern(template)
     bare = path_without_query(F.col("path"))
     r = requests.where((F.col("method") == method) & F.col("path").startswith(prefix))
     r = r.where(bare.rlike(pat))
-    r = distinct_requests(r)
+    r = distinct_requests(r) if distinct else r
     n_ids = template.count("{")
     return r.select(
         "request_id", "received_at", "logged_at", "ip", "session_id", "actor_id", "method", "path", "body",
