@@ -1,14 +1,17 @@
 """Streams over the request log end with what the batch jobs compute, whatever the order of the log's files."""
 
+import datetime as dt
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from worklens.operators import workflow
+from worklens.operators import requests, workflow
 from worklens.plans import workflow as jobs
 from worklens.plans.defaults import workspace
 from worklens.sources.workspace import table_path
-from worklens.streaming import task_commands
+from worklens.streaming import login_throttle, task_commands
 from worklens.streaming.request_volume import log_stream
 
 
@@ -54,3 +57,41 @@ def test_one_hand_over_a_task_is_applied(spark, scratch_dir):
     before, after = workspace(spark, data_dir()).tasks, spark.read.parquet(table_path(f"{scratch_dir}/new", "tasks"))
     moved = after.select("id", "version").exceptAll(before.select("id", "version"))
     assert sorted(moved.select("id").collect()) == sorted(judged.where("code = 200").select("task_id").collect())
+
+
+def test_logins_judged_in_several_runs_equal_the_batch_throttle(spark, scratch_dir):
+    """Made-up bursts of logins, some logged days late or twice; files follow the order of the log."""
+    rng, start, rows = random.Random(2), dt.datetime(2025, 4, 2), []
+    for burst in range(60):
+        ip, opened = f"10.0.0.{burst % 3}", start + dt.timedelta(minutes=rng.randrange(30 * 24 * 60))
+        for _ in range(rng.randrange(1, 40)):
+            received = opened + dt.timedelta(seconds=rng.randrange(2400))
+            logged = received + dt.timedelta(days=rng.choice([0, 0, 0, 2.9]))
+            row = (len(rows), received, logged, ip, None, None, "POST", "/api/auth/login", None)
+            rows += [row] * rng.choice([1, 1, 1, 2])
+    rows.sort(key=lambda row: row[2])
+    schema, size = workspace(spark, data_dir()).api_requests.schema, len(rows) // 5 + 1
+    for number in range(5):
+        spark.createDataFrame(rows[number * size:(number + 1) * size], schema).coalesce(1).write.parquet(f"{scratch_dir}/log/part={number}")
+        if number % 2 == 0:
+            found = login_throttle.throttle_stream(spark, log_stream(spark, f"{scratch_dir}/log").drop("part"),
+                                                   f"{scratch_dir}/judged", f"{scratch_dir}/checkpoint")
+    wanted = requests.throttle_logins(spark.createDataFrame(rows, schema))
+    assert wanted.where("throttled").count() > 50
+    assert found.exceptAll(wanted).isEmpty() and found.count() == wanted.count()
+
+
+def test_a_late_login_moves_the_windows_after_it(spark, scratch_dir):
+    """Made-up logins of one address; minutes after the first one of each file."""
+    start, log = dt.datetime(2025, 4, 2), workspace(spark, data_dir()).api_requests
+    sent = [[(n, 20 + n) for n in range(12)], [(50, 6), (3, 23)], [(51, 60 * 24 * 9)], [(52, 60 * 24 * 9 + 1)]]
+    rows = []
+    for number, part in enumerate(sent):
+        new = [(request, start + dt.timedelta(minutes=minute), start, "10.0.0.1", None, None, "POST", "/api/auth/login", None)
+               for request, minute in part]
+        spark.createDataFrame(new, log.schema).coalesce(1).write.parquet(f"{scratch_dir}/log/part={number}")
+        rows += new
+        found = login_throttle.throttle_stream(spark, log_stream(spark, f"{scratch_dir}/log").drop("part"),
+                                               f"{scratch_dir}/judged", f"{scratch_dir}/checkpoint")
+        wanted = requests.throttle_logins(spark.createDataFrame(rows, log.schema))
+        assert sorted(found.collect()) == sorted(wanted.collect())

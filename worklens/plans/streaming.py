@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from worklens.plans.defaults import workspace
 from worklens.sources.snapshot import scratch_root
 from worklens.sources.workspace import table_path
+from worklens.streaming import login_throttle
 from worklens.streaming import request_volume as RV
 
 
@@ -17,6 +18,12 @@ def request_volume_windows(spark: SparkSession, root: str) -> DataFrame:
     return RV.stream_request_volume(spark, table_path(root, "api_requests"), f"{base}/result", f"{base}/checkpoint")
 
 
+def stream_throttle_logins(spark: SparkSession, root: str) -> DataFrame:
+    workspace(spark, root)
+    base, requests = scratch_root(spark), RV.log_stream(spark, table_path(root, "api_requests"))
+    return login_throttle.throttle_stream(spark, requests, f"{base}/judged", f"{base}/checkpoint")
+
+
 REQUEST_VOLUME_WINDOWS_SQL = """
 WITH r AS (SELECT DISTINCT request_id, path, received_at FROM api_requests)
 SELECT regexp_extract(split_part(path, '?', 1), '^/api/([^/]+)', 1) AS area,
