@@ -113,7 +113,7 @@ def test_file_names_are_cut_by_utf16_units(spark):
 def test_session_job_keeps_the_live_sessions(spark):
     ws = workspace(spark, data_dir())
     last = ws.api_requests.agg(F.max("received_at")).first()[0]
-    known = sessions.maintain_sessions(ws.api_requests, ws.user_sessions, ws.users)
+    known = sessions.maintain_sessions(ws.api_requests, ws.user_sessions, ws.users, ws.departments)
     live = known.where(F.col("revoked_at").isNull() & (F.col("expires_at") > F.lit(last))).select("id")
     assert known.count() > ws.user_sessions.count()
     assert sorted(people.maintain_sessions(spark, data_dir()).select("id").collect()) == sorted(live.collect())

@@ -8,12 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import json_string
 from worklens.functions.frames import small_rank
 from worklens.operators import changes as C
-from worklens.operators import validation as VR
 from worklens.operators.quality import deletable_users
 from worklens.operators.requests import resolve_login_users
+from worklens.operators.users import judge_user_changes
 from worklens.sources.request_log import requests_for
 
 AUDIT_COLUMNS = ["id", "actor_id", "action", "target_type", "target_id", "details", "ip", "created_at"]
@@ -36,25 +35,10 @@ def derive_audit_log(requests: DataFrame, users: DataFrame, departments: DataFra
     logouts = requests_for(requests, "POST", "/api/auth/logout").where(F.col("actor_id").isNotNull())
     parts.append(_rows(logouts, "auth.logout", "user", F.col("actor_id")))
 
-    def admin_ok(df, rules):
-        a = C.with_actor(df, users)
-        return a.where(F.coalesce(F.col("a_status") == "active", F.lit(False)) & (F.col("a_role") == "admin")
-                       & (F.size(VR.failures(rules)) == 0))
-
-    created = admin_ok(requests_for(requests, "POST", "/api/users"), VR.user_rules(True))
-    parts.append(_rows(created, "user.created", "user",
-                       F.format_string("00000000-0000-4000-b000-%012x", F.col("request_id")),
-                       F.to_json(F.struct(json_string(F.col("v"), "role").alias("role")))))
-    known = users.select(F.col("id").alias("entity_id"))
-    updated = admin_ok(requests_for(requests, "PATCH", "/api/users/{id}"), VR.user_rules(False)).join(
-        known, "entity_id", "left_semi").where(F.col("entity_id") != F.col("actor_id"))
-    parts.append(_rows(updated, "user.updated", "user", F.col("entity_id"),
-                       F.to_json(F.struct(json_string(F.col("v"), "role").alias("role"),
-                                          json_string(F.col("v"), "status").alias("status")))))
-    reset = admin_ok(requests_for(requests, "POST", "/api/users/{id}/reset-password"),
-                     [("password", json_string(F.col("v"), "password").isNotNull())]).join(known, "entity_id",
-                                                                                           "left_semi")
-    parts.append(_rows(reset, "user.password_reset", "user", F.col("entity_id")))
+    judged = judge_user_changes(requests, users, departments).where(F.col("code") < 300)
+    parts.append(_rows(judged.where("kind = 'create'"), "user.created", "user", C.new_id("user"), F.to_json(F.struct("role"))))
+    parts.append(_rows(judged.where("kind = 'replace'"), "user.updated", "user", F.col("user_id"), F.to_json(F.struct("role", "status"))))
+    parts.append(_rows(judged.where("kind = 'reset'"), "user.password_reset", "user", F.col("user_id")))
     d = deletable_users(users, tasks, comments, attachments, projects, history)
     gone = C.delete_users(requests, users, d).outcomes.where(F.col("code") == 204).select("request_id")
     dels = requests_for(requests, "DELETE", "/api/users/{id}").join(gone, "request_id")
@@ -63,7 +47,7 @@ def derive_audit_log(requests: DataFrame, users: DataFrame, departments: DataFra
     dep_req = requests_for(requests, "POST", "/api/admin/departments").join(new_depts.select("request_id", "name"),
                                                                              "request_id")
     parts.append(_rows(dep_req, "department.created", "department",
-                       F.format_string("00000000-0000-4000-c000-%012x", F.col("request_id")),
+                       C.new_id("department"),
                        F.to_json(F.struct(F.col("name").alias("name")))))
     dep_gone = C.delete_departments(requests, departments, users, tasks).outcomes.where(F.col("code") == 204)
     dep_del = requests_for(requests, "DELETE", "/api/admin/departments/{id}").join(

@@ -52,6 +52,15 @@ def with_notifications(notifications: DataFrame, new: DataFrame) -> DataFrame:
     return notifications.unionByName(rows)
 
 
+ID_GROUPS = {"board": "9000", "attachment": "a000", "department": "b000", "session": "d000", "user": "e000"}
+"""Part of a new row's id that tells what it names."""
+
+
+def new_id(kind: str) -> Column:
+    """Id of the row that a request creates; the same in every run."""
+    return F.format_string(f"00000000-0000-4000-{ID_GROUPS[kind]}-%012x", F.col("request_id"))
+
+
 def with_actor(r: DataFrame, users: DataFrame) -> DataFrame:
     u = users.select(F.col("id").alias("actor_id"), F.col("role").alias("a_role"),
                      F.col("department_id").alias("a_dept"), F.col("status").alias("a_status"))
@@ -381,7 +390,7 @@ def apply_board_changes(requests: DataFrame, boards: DataFrame, projects: DataFr
     judged = r.withColumn("code", code)
     ok = judged.where(F.col("code") < 300)
     created = ok.where(op == "create").select(
-        F.format_string("00000000-0000-4000-9000-%012x", F.col("request_id")).alias("id"),
+        new_id("board").alias("id"),
         F.col("entity_id").alias("project_id"), VR.trimmed("name").alias("name"),
         F.col("received_at").alias("created_at"))
     last = (ok.where(op == "rename").groupBy(F.col("sub_id").alias("id"))
@@ -461,9 +470,9 @@ def ingest_attachments(requests: DataFrame, tasks: DataFrame, users: DataFrame,
     judged = r.withColumn("code", code)
     out = judged.select("request_id", "code", F.when(F.col("code") == 201, safe).alias("safe_name"))
     rows = judged.where(F.col("code") == 201).select(
-        F.format_string("00000000-0000-4000-a000-%012x", F.col("request_id")).alias("id"), "task_id",
+        new_id("attachment").alias("id"), "task_id",
         F.col("actor_id").alias("uploader_id"), name.alias("original_name"),
-        F.concat(F.format_string("00000000-0000-4000-a000-%012x", F.col("request_id")), F.lit("-"), safe)
+        F.concat(new_id("attachment"), F.lit("-"), safe)
         .alias("stored_name"), mime.alias("mime_type"), size.alias("size_bytes"),
         F.col("received_at").alias("created_at"))
     return Judged(out, {"attachments": attachments.unionByName(rows)})
@@ -508,7 +517,7 @@ def append_departments(requests: DataFrame, departments: DataFrame, users: DataF
     top = departments.agg(F.coalesce(F.max("sort_order"), F.lit(0)).alias("_m"))
     ranked = global_rank(first, [F.col("received_at").asc(), F.col("request_id").asc()], "_n").crossJoin(F.broadcast(top))
     out = ranked.select("request_id", "name", (F.col("_m") + F.col("_n")).cast("int").alias("sort_order"), "received_at")
-    rows = out.select(F.format_string("00000000-0000-4000-b000-%012x", F.col("request_id")).alias("id"), "name", "sort_order",
+    rows = out.select(new_id("department").alias("id"), "name", "sort_order",
                       F.col("received_at").alias("created_at"))
     return Judged(out.drop("received_at"), {"departments": departments.unionByName(rows)})
 

@@ -10,45 +10,28 @@ from pyspark.sql import functions as F
 
 from worklens.functions.columns import ts
 from worklens.operators import changes as C
-from worklens.operators import validation as VR
 from worklens.operators.requests import resolve_login_users
+from worklens.operators.users import judge_user_changes, revocations, revoke_sessions
 from worklens.sources.request_log import requests_for
 
 SESSION_TTL_HOURS = 8
 
 
-def maintain_sessions(requests: DataFrame, sessions: DataFrame, users: DataFrame, as_of=None,
+def maintain_sessions(requests: DataFrame, sessions: DataFrame, users: DataFrame, departments: DataFrame, as_of=None,
                       ttl_hours: int = SESSION_TTL_HOURS) -> DataFrame:
     logins = requests_for(requests, "POST", "/api/auth/login").join(
         resolve_login_users(requests, users).where(F.col("eligible")).select("request_id", "user_id"), "request_id")
     opened = logins.select(
-        F.format_string("00000000-0000-4000-d000-%012x", F.col("request_id")).alias("id"), "user_id",
+        C.new_id("session").alias("id"), "user_id",
         (F.col("received_at") + F.expr(f"INTERVAL {ttl_hours} HOURS")).alias("expires_at"),
         F.lit(None).cast("timestamp").alias("revoked_at"), F.col("received_at").alias("created_at"))
-    table = sessions.unionByName(opened)
     logouts = (requests_for(requests, "POST", "/api/auth/logout").where(F.col("session_id").isNotNull())
                .groupBy(F.col("session_id").alias("id")).agg(F.min("received_at").alias("_logout")))
-
-    def admin(df):
-        a = C.with_actor(df, users)
-        return a.where(F.coalesce(F.col("a_status") == "active", F.lit(False)) & (F.col("a_role") == "admin"))
-
-    resets = admin(requests_for(requests, "POST", "/api/users/{id}/reset-password")).select(
-        F.col("entity_id").alias("user_id"), "received_at")
-    disabled = admin(requests_for(requests, "PATCH", "/api/users/{id}")).where(
-        (F.size(VR.failures(VR.user_rules(False))) == 0) & (json_status() != "active")).select(
-        F.col("entity_id").alias("user_id"), "received_at")
-    revokes = resets.unionByName(disabled)
-    per_session = (table.select("id", "user_id", "created_at").join(revokes, "user_id")
-                   .where(F.col("received_at") >= F.col("created_at"))
-                   .groupBy("id").agg(F.min("received_at").alias("_all")))
-    out = (table.join(logouts, "id", "left").join(per_session, "id", "left")
-           .withColumn("revoked_at", F.coalesce(F.col("revoked_at"), F.least("_logout", "_all")))
-           .drop("_logout", "_all"))
+    revoked = revocations(judge_user_changes(requests, users, departments))
+    # Whichever came first ended a session, unless it had ended before the log.
+    table = sessions.unionByName(opened).withColumn("_before", F.col("revoked_at")).withColumn("revoked_at", F.lit(None).cast("timestamp"))
+    out = (revoke_sessions(table, revoked).join(logouts, "id", "left")
+           .withColumn("revoked_at", F.coalesce("_before", F.least("_logout", "revoked_at"))).select(*sessions.columns))
     if as_of is not None:
         out = out.where(F.col("revoked_at").isNull() & (F.col("expires_at") > ts(as_of)))
     return out
-
-
-def json_status():
-    return VR.trimmed("status")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from worklens.operators import changes as C
+from worklens.operators import users as accounts
 from worklens.operators.quality import deletable_users
 from worklens.plans.defaults import AS_OF, workspace
 from worklens.sources.snapshot import write_versions
@@ -87,6 +88,11 @@ def ingest_attachments(spark: SparkSession, root: str, dest: str | None = None)
     return _written(spark, C.ingest_attachments(ws.api_requests, ws.tasks, ws.users, ws.attachments), dest)
 
 
+def apply_user_changes(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
+    ws = workspace(spark, root)
+    return _written(spark, accounts.apply_user_changes(ws.api_requests, ws.users, ws.departments, ws.user_sessions), dest)
+
+
 def delete_users(spark: SparkSession, root: str, dest: str | None = None) -> DataFrame:
     ws = workspace(spark, root)
     d = deletable_users(ws.users, ws.tasks, ws.comments, ws.attachments, ws.projects, ws.task_history)

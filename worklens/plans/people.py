@@ -125,4 +125,4 @@ def maintain_sessions(spark: SparkSession, root: str) -> DataFrame:
 
     ws = workspace(spark, root)
     logged = ws.api_requests.agg(F.max("received_at")).first()[0]
-    return run(ws.api_requests, ws.user_sessions, ws.users, logged and f"{logged:%Y-%m-%dT%H:%M:%S.%f}Z")
+    return run(ws.api_requests, ws.user_sessions, ws.users, ws.departments, logged and f"{logged:%Y-%m-%dT%H:%M:%S.%f}Z")
