@@ -17,7 +17,8 @@ from worklens.session import cut_lineage
 
 WINDOW = 8
 LEAST_ITEM = 5
-"""Questions of fewer words say too little to be recognised by their template; only their plain words match."""
+"""Questions of fewer words say too little to be recognised by their template or amid others: only their plain words
+match, as a sentence, quotation or line of their own."""
 PASSAGE = 13
 """Words that a passage must cover; shorter questions must be there from end to end, but for the first word."""
 
@@ -44,6 +45,10 @@ def _bare(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, rf"[{CLOSING}](?<=[\p{{L}}\p{{N}}>][{CLOSING}])[{CLOSING}]*(?=\s|$)", ""))
 
 
+def _plain(text: Column) -> Column:
+    return F.array_join(_words(_bare(text)), " ")
+
+
 def template(text: Column) -> Column:
     """Template words, one for each word of the text.
 
@@ -82,7 +87,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Returns doc_id, item_id, n_windows (matching windows of the longest passage) and verbatim (false if
     numbers, names or units differ).  Null texts and ids match nothing; repeated rows count once; other
     columns are not read.  Windows are those of the whole text.  Questions of up to eight words must be there as a
-    whole, and those of fewer than five word for word.
+    whole, and those of fewer than five word for word as a sentence, quotation or line of their own.
     """
     items = (benchmark.where("item_id IS NOT NULL").select("item_id", "text").distinct()
              .select("item_id", "text", template(F.col("text")).alias("template")).where(F.size("template") > 0)
@@ -107,16 +112,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def _with_consistent_slots(passages: DataFrame, docs: DataFrame, items: DataFrame) -> DataFrame:
     """Passages whose slots are filled the same way throughout, the longest for each document and item."""
-    said = (items.select("item_id", _words(F.col("text")).alias("item_said"), "template")
+    said = (items.select("item_id", _words(F.col("text")).alias("item_said"), "template", _plain(F.col("text")).alias("item_plain"))
             .where(F.size("template") == F.size("item_said")))
     slots = F.filter(F.sequence(F.col("first"), F.col("last") + F.col("width") - 1),
                      lambda i: F.get("template", i).rlike(f"{NUMBER}|{NAME}|{UNIT}"))
     asked = passages.join(said, "item_id").withColumn("slots", slots).drop("template")
     texts = (docs.join(sized(passages.select("doc_id").distinct(), passages.count()), "doc_id", "left_semi")
-             .select("doc_id", _words(F.col("text")).alias("doc_said")).distinct())
+             .select("doc_id", _words(F.col("text")).alias("doc_said"), F.split("text", r"\n|(?<=[.!?])\s|[\"“”„«»]").alias("sentences")).distinct())
+    alone = F.exists("sentences", lambda sentence: _plain(sentence) == F.col("item_plain"))
     pairs = F.array_distinct(F.transform("slots", lambda i: F.struct(
         _bare(F.get("item_said", i)).alias("asked"), _bare(F.get("doc_said", (i + F.col("shift")).cast("int"))).alias("found"))))
-    return (asked.join(texts, "doc_id").withColumn("pairs", pairs)
+    return (asked.join(texts, "doc_id").where((F.col("item_words") >= LEAST_ITEM) | alone).withColumn("pairs", pairs)
             .where(F.size("pairs") == F.size(F.array_distinct("pairs.asked")))
             .groupBy("doc_id", "item_id")
             .agg(F.max("n_windows").alias("n_windows"),

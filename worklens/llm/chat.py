@@ -17,7 +17,7 @@ TOKENS_PER_UNIT = {"image": 256, "audio": 25, "document": 768}
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, r"(\\|(?<=<)\|)", r"\\$1")
+    return F.regexp_replace(text, r"(\\|(?<=<)\||^\|)", r"\\$1")
 
 
 def unescape(text: Column) -> Column:

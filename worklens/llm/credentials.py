@@ -28,7 +28,7 @@ class Rule(NamedTuple):
 # Possessive repeats keep long keys from filling the stack.
 PRIVATE_KEY = (
     r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
-    r"(?:(?:[^-]|-(?!----)){0,30000}+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-(?!----)[^-]*+){0,200}+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
     r"|(?:(?:[\x20\t]*(?:\r?\n|\\r|\\n))++[\x20\t>]*(?:[A-Z][A-Za-z-]+:\x20[^\r\n\\]*+|[A-Za-z0-9+/=]++(?=[\x20\t]*(?:\r?\n|\\[rn]|[\"']|\Z)))"
     r"|\x20+(?:[A-Za-z0-9+/]{24,}+=*+|[A-Za-z0-9+/]++=++))*+)")
 

@@ -31,6 +31,12 @@ ASIDE_TAGS = set("head nav footer aside form button select textarea menu dialog
 ASIDE_NAMES = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary
     consent contentinfo cookie cookies disqus footer header masthead menu modal nav navbar navigation newsletter notice
     popup promo promotion related reply replies share sharing sidebar social sponsor sponsored subscribe""".split())
+ABOUT_PLACE = set("""area bar block bottom box column container content global group inner item items left link links list main
+    outer page panel post posts primary right row secondary section site stories top widget widgets wrap wrapper""".split())
+"""Words that names of asides have beside those above; any other word, as in article-header, says what else it is."""
+TITLES = set("h1 h2 h3 h4 h5 h6 html body main".split())
+ENDED = {"td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "option": {"option"}}
+"""Elements that a new one of a kind ends, since their own end may be left out."""
 VOID = set("br hr img input meta link area base col embed source track wbr".split())
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b.*?(?:</\1\s*>|\Z)
@@ -41,8 +47,11 @@ NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+
 def _is_aside(tag: str, attributes: str, open_tags: list[str]) -> bool:
     if tag in ASIDE_TAGS or tag == "header" and "article" not in open_tags:
         return True
-    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower() if attributes else ""
-    return tag not in ("html", "body", "article", "main") and not ASIDE_NAMES.isdisjoint(re.split(r"[^a-z]+", names))
+    if tag in TITLES or tag == "article" and "article" not in open_tags or not attributes:
+        return False
+    names = " ".join("".join(found) for found in NAMES.findall(attributes)).lower().split()
+    words = [{word for word in re.split(r"[^a-z]+", name) if word} for name in names]
+    return any(said & ASIDE_NAMES and said <= ASIDE_NAMES | ABOUT_PLACE for said in words)
 
 
 def page_lines(page: str) -> Iterator[tuple[str, tuple[tuple[str, int], ...]]]:
@@ -68,6 +77,8 @@ def page_lines(page: str) -> Iterator[tuple[str, tuple[tuple[str, int], ...]]]:
             yield from line()
             if stack and stack[-1][0] == "p":  # a new block ends an open paragraph
                 aside -= stack.pop()[1]
+            while not found[2] and stack and stack[-1][0] in ENDED.get(tag, ()):
+                aside -= stack.pop()[1]
         if not tag or tag in VOID:
             continue
         if found[2]:

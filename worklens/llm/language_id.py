@@ -23,7 +23,6 @@ BUCKETS = 1 << 16
 UNDETERMINED = "und"
 AMBIGUOUS = 0.2
 """Texts whose two best languages differ by less than this in score are flagged."""
-LETTER = re.compile(r"[^\W\d_]")
 SCHEMA = "lang_pred string, score double, ambiguous boolean"
 
 
@@ -70,7 +69,7 @@ def fit(samples: pd.DataFrame) -> Model:
 
 def predict(model: Model, text: str | None) -> tuple[str, float, bool]:
     """Language, score from 0 to 1, and whether another language is close."""
-    if not text or not LETTER.search(text) or not model.languages:
+    if not text or not any(map(str.isalpha, text)) or not model.languages:
         return UNDETERMINED, 0.0, False
     grams = trigrams(text)
     margins = model.weights[grams].sum(axis=0) / np.sqrt(len(grams))
