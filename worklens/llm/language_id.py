@@ -7,12 +7,10 @@ languages apart; close runners-up are flagged as ambiguous.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,21 +47,25 @@ def trigrams(text: str) -> np.ndarray:
     return ((data[:-2] * 961 + data[1:-1] * 31 + data[2:]) * np.uint32(2654435761)) >> np.uint32(16)
 
 
-def fit(samples: pd.DataFrame) -> Model:
-    """Learn from columns text and lang."""
-    languages = sorted(samples["lang"].unique())
+def fit(samples: pa.Table) -> Model:
+    """Learn from columns text and lang, reading one text at a time."""
+    labels = samples.column("lang").to_pylist()
+    languages = sorted(set(labels))
     codes = codewords(len(languages))
-    texts = [trigrams(text) for text in samples["text"]]
-    labels = np.searchsorted(languages, samples["lang"])
+    labels = np.searchsorted(languages, labels)
     counts = np.zeros((len(languages), BUCKETS))
-    for grams, label in zip(texts, labels):
+
+    def texts() -> Iterator[np.ndarray]:
+        return (trigrams(text.as_py()) for text in samples.column("text"))
+
+    for grams, label in zip(texts(), labels):
         # Each text counts the same, whatever its length.
         counts[label] += np.bincount(grams, minlength=BUCKETS) / len(grams)
     shares = (counts + 1e-7) / (counts + 1e-7).sum(axis=1, keepdims=True)
     weights = np.stack([np.log(shares[bit > 0].mean(axis=0)) - np.log(shares[bit < 0].mean(axis=0))
                         if (bit > 0).any() and (bit < 0).any() else np.zeros(BUCKETS) for bit in codes.T], axis=1)
-    margins = np.array([weights[grams].mean(axis=0) for grams in texts])
-    right = np.mean(np.sign(margins) == codes[labels], axis=0) if len(texts) else np.zeros(codes.shape[1])
+    margins = np.array([weights[grams].mean(axis=0) for grams in texts()])
+    right = np.mean(np.sign(margins) == codes[labels], axis=0) if len(labels) else np.zeros(codes.shape[1])
     return Model(languages, codes, weights.astype(np.float32), np.clip(2 * right - 1, 0.01, 1))
 
 
@@ -92,10 +94,10 @@ def learn(docs: DataFrame, sample: int = SAMPLE) -> Model:
         return Model([], np.zeros((0, 1)), np.zeros((BUCKETS, 1), np.float32), np.ones(1))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1.0, sample / n))])
     drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20)
-    return fit(labelled.where(drawn).limit(2 * sample * len(counts)).toPandas())
+    return fit(labelled.where(drawn).limit(2 * sample * len(counts)).select("text", "lang").toArrow())
 
 
-def _predictor(model: Model) -> Callable[[Iterable[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _predictor(model: Model) -> Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [predict(model, text.as_py()) for text in batch.column("_read")]
