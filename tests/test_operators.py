@@ -1,6 +1,7 @@
 """Operator tests on small tables built here, including odd rows."""
 
 import datetime as dt
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -127,3 +128,37 @@ def test_replay_sees_earlier_commands():
     assert final["status"] == "Закрыта" and final["version"] == 3
     out, _ = W.fold_commands([second, first], state, sequential=False)
     assert [r["code"] for r in out] == [200, 200]
+
+
+def _climb(parents, task):
+    """Each task on the way up from ``task`` with its distance, until the way ends or repeats."""
+    seen = {}
+    while task in parents and task not in seen:
+        seen[task] = len(seen)
+        task = parents[task]
+    return seen, task in seen
+
+
+def test_trees_equal_a_walk_up_from_each_task(spark):
+    random = Random(5)
+    parents = {n: random.choice([None, 999, *range(max(0, n - 4), n), random.randrange(150)]) for n in range(150)}
+    parents |= {n: n - 1 for n in range(1001, 1300)} | {1000: None}
+    parents |= {n: 2000 + (n + 1) % 37 for n in range(2000, 2037)} | {2050: 2050, 2051: 2050}
+    tasks = spark.createDataFrame(list(parents.items()), "id long, parent_task_id long").repartition(4)
+    chosen = [*random.sample(range(150), 40), 1000, 1100, 1299, 2003, 2020, 2050, 5000]
+    roots = spark.createDataFrame([(n,) for n in chosen * 2], "root_id long")
+    above = {task: _climb(parents, task) for task in parents}
+    want = sorted((root, task, ups[root]) for task, (ups, _) in above.items() for root in set(chosen) & set(ups))
+    assert sorted(map(tuple, H.task_descendants(tasks, roots).collect())) == want
+    levels = {task: (None, None, True) if circle else (max(ups, key=ups.get), len(ups) - 1, False) for task, (ups, circle) in above.items()}
+    assert {row.task_id: tuple(row)[1:] for row in H.task_forest_levels(tasks).collect()} == levels
+    assert H.task_forest_levels(tasks.limit(0)).isEmpty() and H.task_descendants(tasks.limit(0), roots).isEmpty()
+
+
+def test_a_deep_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    written = H._written
+    monkeypatch.setattr(H, "_written", lambda frame: rounds.append(1) or written(frame))
+    chain = spark.range(100_000).select("id", F.when(F.col("id") > 0, F.col("id") - 1).alias("parent_task_id"))
+    top, depth = H.task_forest_levels(chain).agg(F.max("top_id"), F.max("depth")).first()
+    assert (top, depth) == (0, 99_999) and len(rounds) < 22

@@ -5,48 +5,48 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from worklens.model import FOREIGN_KEYS, LEGACY_STATUSES, NOT_NULL, STAGE_DIRECTOR, UNIQUE
 from worklens.sources.workspace import Workspace
 
-VIOLATION_COLUMNS = ["table_name", "column_name", "kind", "value"]
-
-
-def _violations(df: DataFrame, table: str, column: str, kind: str, value) -> DataFrame:
-    return df.select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-                     F.lit(kind).alias("kind"), value.cast("string").alias("value"))
+def _entry(space: str, value: Column, row: Column | None = None, rule: str | None = None) -> Column:
+    """A value seen in ``space``: as the key of a row, or else by a rule that looks for it there."""
+    return F.struct(F.lit(space).alias("space"), value.cast("string").alias("value"),
+                    (F.lit(None) if row is None else row).cast("string").alias("row"), F.lit(rule).cast("string").alias("rule"))
 
 
 def check_constraints(ws: Workspace, tables: list[str] | None = None) -> DataFrame:
     """Primary-key, unique, not-null and foreign-key violations, one row per
-    (table, column, kind, offending value).  Every check is an aggregation
-    or an anti-join; nothing pairs rows."""
+    (table, column, kind, offending value).
+
+    Each table is read once.  Its rows send their keys, unique values, references and the columns they lack to one
+    aggregation, where keys meet the references to them.  Equal values are merged before the shuffle, so a key that
+    most rows refer to costs no more than others.
+    """
     names = tables or list(NOT_NULL)
-    parts = []
-    for t in names:
-        df = ws.table(t)
-        dup = df.where(F.col("id").isNotNull()).groupBy("id").count().where(F.col("count") > 1)
-        parts.append(_violations(dup, t, "id", "pk", F.col("id")))
-        # One pass per table: the names of its NULL columns, exploded.
-        nulls = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in NOT_NULL[t]]))
-        missing = df.where(F.size(nulls) > 0).select("id", F.explode(nulls).alias("_c"))
-        parts.append(missing.select(F.lit(t).alias("table_name"), F.col("_c").alias("column_name"),
-                                    F.lit("not_null").alias("kind"), F.col("id").cast("string").alias("value")))
-    for t, c in UNIQUE:
-        if t in names:
-            df = ws.table(t)
-            clash = (df.where(F.col(c).isNotNull()).groupBy(c).agg(F.count_distinct("id").alias("n"))
-                     .where(F.col("n") > 1))
-            parts.append(_violations(clash, t, c, "unique", F.col(c)))
-    for t, c, parent in FOREIGN_KEYS:
-        if t in names:
-            keys = ws.table(parent).select(F.col("id").alias("_k")).distinct()
-            refs = ws.table(t).where(F.col(c).isNotNull()).select(F.col(c).alias("_v")).distinct()
-            orphans = refs.join(keys, refs["_v"] == keys["_k"], "left_anti")
-            parts.append(_violations(orphans, t, c, "fk", F.col("_v")))
-    return reduce(DataFrame.unionByName, parts).distinct()
+    parents = {parent for table, _, parent in FOREIGN_KEYS if table in names}
+    seen = []
+    for table in [*names, *sorted(parents - set(names))]:
+        key = F.col("id")
+        entries = [F.when(key.isNotNull(), _entry(table, key, key))]
+        if table in names:
+            entries += [F.when(F.col(column).isNull(), _entry("", key, None, f"{table}.{column}.not_null")) for column in NOT_NULL[table]]
+            entries += [F.when(F.col(column).isNotNull(), _entry(f"{table}.{column}", F.col(column), key))
+                        for holder, column in UNIQUE if holder == table]
+            entries += [F.when(F.col(column).isNotNull(), _entry(parent, F.col(column), None, f"{table}.{column}.fk"))
+                        for holder, column, parent in FOREIGN_KEYS if holder == table]
+        seen.append(ws.table(table).select(F.explode(F.array_compact(F.array(*entries))).alias("entry")).select("entry.*"))
+    values = reduce(DataFrame.unionByName, seen).groupBy("space", "value").agg(
+        F.count("row").alias("rows"), F.min("row").alias("first"), F.max("row").alias("last"), F.collect_set("rule").alias("rules"))
+    unique = F.col("space").contains(".")
+    broken = (F.when(F.col("rows") == 0, F.col("rules"))
+              .when(unique & (F.col("first") != F.col("last")), F.array(F.concat("space", F.lit(".unique"))))
+              .when(~unique & (F.col("rows") > 1) & F.col("space").isin(names), F.array(F.concat("space", F.lit(".id.pk")))))
+    part = F.split("rule", r"\.")
+    return values.select("value", F.explode(broken).alias("rule")).select(
+        part[0].alias("table_name"), part[1].alias("column_name"), part[2].alias("kind"), "value")
 
 
 def migrate_legacy_tasks(tasks: DataFrame) -> DataFrame:
