@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import pyarrow as pa
 import pytest
@@ -94,12 +95,60 @@ def test_budgets_go_to_siblings_first(spark):
     assert found == pytest.approx({("a", "x"): 10, ("a", "y"): 90, ("b", "x"): 300})
 
 
-def test_mixture_stays_within_its_budgets(spark, docs, no_docs):
+def plain_grants(supply, weights, budget, epochs):
+    """Share ``budget`` among the branches of each level in turn: those that can't take their share get all they can give."""
+    if not supply:
+        return {}
+    if () in supply:
+        return {(): budget}
+    families = {}
+    for path, tokens in supply.items():
+        families.setdefault(path[0], {})[path[1:]] = tokens
+    room = {branch: epochs * sum(leaves.values()) for branch, leaves in families.items()}
+    budget, granted, left = min(budget, sum(room.values())), {}, set(families)
+    while left:
+        unit = (budget - sum(granted.values())) / sum(weights.get(branch, 1) for branch in left)
+        full = {branch for branch in left if room[branch] <= unit * weights.get(branch, 1)}
+        granted |= {branch: room[branch] if full else unit * weights.get(branch, 1) for branch in full or left}
+        left -= full or left
+    return {(branch, *path): tokens for branch, leaves in families.items()
+            for path, tokens in plain_grants(leaves, weights, granted[branch], epochs).items()}
+
+
+@pytest.mark.parametrize("share", [0.1, 0.6, 2.4])
+def test_mixture_equals_a_plain_loop(spark, docs, share):
+    domains = spark.createDataFrame([("src0", "news"), ("src1", "code"), ("src1", "forum"), ("src2", "news"), ("src9", "code"), (None, "news")],
+                                    "source string, domain string")
+    weights = {"news": 3.0, "code": 1.0, "en": 4.0, "src0": 2.0}
+    levels = {"news": "domain", "code": "domain", "en": "lang", "src0": "source"}
+    listed = spark.createDataFrame([(levels[branch], branch, weight) for branch, weight in weights.items()], "level string, branch string, weight double")
+    placed = mixing.with_domain(docs, domains).withColumn("drawn", F.array(*[F.xxhash64(F.lit(7), F.lit(epoch), "doc_id") for epoch in range(4)]))
+    leaves = {}
+    for row in placed.collect():
+        size = len(re.findall(mixing.TOKEN, row.text or ""))
+        if size:
+            leaves.setdefault(tuple(row[level] or "unknown" for level in mixing.LEVELS), []).append((row.doc_id, size, row.drawn))
+    assert {path[0] for path in leaves} == {"news", "code", "unknown"}
+    supply = {path: sum(size for _, size, _ in members) for path, members in leaves.items()}
+    want = set()
+    for path, budget in plain_grants(supply, weights, share * sum(supply.values()), 3).items():
+        full = int(budget / supply[path] + 1e-9)
+        want |= {(doc_id, epoch) for doc_id, _, _ in leaves[path] for epoch in range(full)}
+        read = 0
+        # The order keeps bits 40 to 51 of the drawn number first, then the whole number.
+        for doc_id, size, drawn in sorted(leaves[path], key=lambda member: ((member[2][full] >> 40) % mixing.SLOTS, member[2][full])):
+            read += size
+            if read > budget - full * supply[path] + 1e-6:
+                break
+            want.add((doc_id, full))
+    taken = mixing.mix_sources(placed, listed, share, 3)
+    assert {(row.doc_id, row.epoch) for row in taken.select("doc_id", "epoch").collect()} == want
+
+
+def test_mixture_of_no_documents(spark, no_docs):
+    domains = spark.createDataFrame([], "source string, domain string")
     weights = spark.createDataFrame(mixing.WEIGHTS, "level string, branch string, weight double")
-    taken = mixing.mix_sources(mixing.with_domain(docs), weights).groupBy("domain", "lang", "source").agg(
-        F.sum("n_tokens").alias("tokens"), F.max("leaf_budget").alias("budget")).collect()
-    assert taken and all(r.tokens <= r.budget + 1e-6 for r in taken)
-    assert mixing.mix_sources(mixing.with_domain(no_docs), weights).count() == 0
+    assert mixing.mix_sources(mixing.with_domain(no_docs, domains), weights).isEmpty()
 
 
 def test_languages_of_held_out_texts(spark):

@@ -11,13 +11,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from worklens.llm.joins import sized
 from worklens.session import cut_lineage
 
 LEVELS = ("domain", "lang", "source")
 SLOTS = 4096
 """Each leaf's order is cut into so many slots, so that running totals need no task that holds a whole leaf."""
 TOKEN = r"[^\x20\x09-\x0D]+"
-WEIGHTS = [("domain", "curated", 3.0), ("domain", "crawl", 1.0),
+WEIGHTS = [("domain", "reference", 3.0), ("domain", "education", 3.0), ("domain", "code", 2.0), ("domain", "news", 2.0),
            ("lang", "en", 4.0), ("lang", "de", 2.0), ("lang", "fr", 2.0), ("lang", "es", 2.0)]
 """Share of each branch among its siblings; branches not listed weigh 1."""
 BUDGET_SHARE, MAX_EPOCHS = 0.5, 3
@@ -100,12 +101,16 @@ def mix_sources(docs: DataFrame, weights: DataFrame, budget_share: float = BUDGE
     return chosen.select(*[c for c in docs.columns if c not in added], *added)
 
 
-def with_domain(docs: DataFrame) -> DataFrame:
-    """Sources with a one-digit number are curated, all others crawled."""
-    return docs.withColumn("domain", F.when(F.col("source").rlike("^src[0-9]$"), "curated").otherwise("crawl"))
+def with_domain(docs: DataFrame, domains: DataFrame) -> DataFrame:
+    """``docs`` with the domain of their source, from ``domains`` (source, domain).
+
+    Documents whose source is null or not listed have none.  A source listed more than once has the first of its domains.
+    """
+    listed = domains.where("source IS NOT NULL").groupBy("source").agg(F.min("domain").alias("domain"))
+    return docs.drop("domain").join(sized(listed, listed.count()), "source", "left")
 
 
 def corpus_mixture(spark: SparkSession, root: str) -> DataFrame:
     """The training mixture over all documents: which are read, how often, and what their source was granted."""
-    docs = with_domain(spark.read.parquet(f"{root}/documents.parquet"))
+    docs = with_domain(spark.read.parquet(f"{root}/documents.parquet"), spark.read.parquet(f"{root}/source_domains.parquet"))
     return mix_sources(docs, spark.createDataFrame(WEIGHTS, "level string, branch string, weight double")).drop("text")
