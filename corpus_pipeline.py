@@ -49,7 +49,7 @@ def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pick documents so that each source has its share of tokens."""
     weights = spark.createDataFrame(mixing.WEIGHTS, "level string, branch string, weight double")
-    return mixing.mix_sources(mixing.with_domain(docs), weights)
+    return mixing.mix_sources(mixing.with_domain(docs, spark.read.parquet(f"{sf_dir}/source_domains.parquet")), weights)
 
 
 STAGES = [
@@ -61,14 +61,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents under ``sf_dir``; what they keep is written to the checkpoint folder."""
-    shared = checkpoint_dir(spark)
-    if shared is None:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+def _finished(spark: SparkSession, path: str) -> bool:
+    """Spark writes this file once all others are complete."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to the documents under ``sf_dir``.
+
+    What each stage keeps is written to ``folder``, by default a new one in the checkpoint folder.  A run that broke off
+    goes on with the first unfinished stage when it is given the same folder again.
+    """
+    folder = folder or f"{checkpoint_dir(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        path = f"{shared}/corpus-{uuid.uuid4().hex}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
+        path = f"{folder}/{number}"
+        if not _finished(spark, path):
+            stage(spark, docs, sf_dir).write.mode("overwrite").parquet(path)
         docs = spark.read.parquet(path)
     return docs
