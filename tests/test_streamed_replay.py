@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
-from worklens.operators import requests, workflow
+from worklens.operators import reports, requests, workflow
 from worklens.plans import workflow as jobs
-from worklens.plans.defaults import workspace
+from worklens.plans.defaults import AS_OF, workspace
 from worklens.sources.workspace import table_path
-from worklens.streaming import login_throttle, task_commands
-from worklens.streaming.request_volume import log_stream
+from worklens.streaming import dashboard, login_throttle, task_commands
+from worklens.streaming.request_volume import log_stream, request_volume, stream_request_volume
 
 
 @pytest.fixture
@@ -95,3 +95,26 @@ def test_a_late_login_moves_the_windows_after_it(spark, scratch_dir):
                                                f"{scratch_dir}/judged", f"{scratch_dir}/checkpoint")
         wanted = requests.throttle_logins(spark.createDataFrame(rows, log.schema))
         assert sorted(found.collect()) == sorted(wanted.collect())
+
+
+def test_tiles_equal_a_recount_after_every_run(spark, scratch_dir, shuffled_log):
+    ws = workspace(spark, data_dir())
+    folder, write = shuffled_log
+    first = reports.dashboard_counts(ws.tasks, ws.users, AS_OF)
+    for parts in ((2, 0), (3, 1)):
+        write(*parts)
+        found = dashboard.stream_dashboard(spark, log_stream(spark, folder).drop("part"), ws.tasks, ws.users, AS_OF,
+                                           f"{scratch_dir}/tiles", f"{scratch_dir}/checkpoint")
+        judged = workflow.judge_task_commands(spark.read.parquet(folder).drop("part"), ws.tasks, ws.users)
+        wanted = reports.dashboard_counts(workflow.task_versions(judged, ws.tasks), ws.users, AS_OF)
+        assert sorted(found.collect()) == sorted(wanted.collect())
+    assert not found.exceptAll(first).isEmpty()
+
+
+def test_requests_of_any_age_are_counted_once(spark, scratch_dir, shuffled_log):
+    """Each part spans the whole log, and neighbours share rows."""
+    folder, write = shuffled_log
+    for parts in ((2, 0), (3, 1), ()):
+        write(*parts)
+        found = stream_request_volume(spark, folder, f"{scratch_dir}/volume", f"{scratch_dir}/checkpoint")
+        assert sorted(found.collect()) == sorted(request_volume(spark.read.parquet(folder)).collect())

@@ -1,11 +1,11 @@
 """Requests per API area in fifteen-minute windows, counted by a streaming
 query over the request log.
 
-Copies of a request are dropped with streaming de-duplication on
-``request_id`` under an event-time watermark wide enough for rows logged
-days late; counts are kept in state and the complete result is rewritten
-per micro-batch, so a restart from the checkpoint neither loses nor
-double-counts a request.
+The ids of counted requests are kept by day.  Copies of a request were
+received at the same time, so a batch only looks for its requests in the
+days that it holds itself, however late it comes.  Each batch adds its new
+requests to the counts that the one before it left, so a restart from the
+checkpoint neither loses nor double-counts a request.
 """
 
 from __future__ import annotations
@@ -13,8 +13,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from worklens.functions.columns import path_without_query
+from worklens.functions.columns import path_without_query, utc_date
 from worklens.model import SCHEMAS
+from worklens.streaming.totals import keep_totals
 
 WINDOW_MICROS = 15 * 60 * 1_000_000
 
@@ -43,29 +44,34 @@ def log_stream(spark: SparkSession, log_path: str, files_per_trigger: int = 1) -
     return reader.parquet(log_path)
 
 
+def _places(requests: DataFrame) -> DataFrame:
+    """Each distinct request with its area and window."""
+    return requests.dropDuplicates(["request_id"]).select(
+        "request_id", area(F.col("path")).alias("area"), window_start(F.col("received_at")).alias("window_start"))
+
+
 def request_volume(requests: DataFrame) -> DataFrame:
     """Batch form: distinct requests per (area, window_start)."""
-    r = requests.dropDuplicates(["request_id"])
-    return (r.select(area(F.col("path")).alias("area"), window_start(F.col("received_at")).alias("window_start"))
-            .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("requests")))
-
-
-def stream_request_volume(spark: SparkSession, log_path: str, output: str, checkpoint: str,
-                          lateness: str = "4 days", files_per_trigger: int = 1) -> DataFrame:
-    """Run the count as a stream over the log files until they are all read
-    and return the result table written at ``output``."""
-    src = log_stream(spark, log_path, files_per_trigger)
-    dedup = src.withWatermark("received_at", lateness).dropDuplicatesWithinWatermark(["request_id"])
-    counts = (dedup.select(area(F.col("path")).alias("area"),
-                           window_start(F.col("received_at")).alias("window_start"))
-              .groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("requests")))
-
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        # The complete result of this batch replaces the previous one, so a
-        # replayed batch writes the same table again.
-        batch.write.mode("overwrite").parquet(output)
-
-    query = (counts.writeStream.outputMode("complete").foreachBatch(publish)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    return _places(requests).groupBy("area", "window_start").agg(F.count(F.lit(1)).alias("requests"))
+
+
+def stream_request_volume(spark: SparkSession, log_path: str, output: str, checkpoint: str, files_per_trigger: int = 1) -> DataFrame:
+    """Count the log files as a stream until they are all read and return the counts.
+
+    The files may come in any order.  A later call with the same ``output`` and ``checkpoint`` adds the files that are new.
+    """
+    source = log_stream(spark, log_path, files_per_trigger).select("request_id", "path", "received_at")
+    seen = "request_id long, day date, batch int"
+
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        new = _places(batch).withColumn("day", utc_date(F.col("window_start")))
+        new.write.mode("overwrite").partitionBy("day").parquet(f"{output}/seen/batch={number}")
+        new = spark.read.schema(new.schema).parquet(f"{output}/seen/batch={number}")
+        # One value for each day that the files hold.
+        days = [row.day for row in new.select("day").distinct().collect()]
+        known = spark.read.schema(seen).parquet(f"{output}/seen").where((F.col("batch") < number) & F.col("day").isin(days))
+        return new.join(known.select("request_id"), "request_id", "left_anti").groupBy("area", "window_start").agg(
+            F.count(F.lit(1)).alias("requests"))
+
+    nothing = spark.createDataFrame([], "area string, window_start timestamp, requests long")
+    return keep_totals(source, nothing, ["area", "window_start"], changes, f"{output}/counts", checkpoint)

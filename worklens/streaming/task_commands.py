@@ -31,8 +31,17 @@ def _plain(value):
     return value.tolist() if hasattr(value, "tolist") else str(value)
 
 
-def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Add a task's new commands to its state and judge it from the first of them on."""
+def by_time(commands: dict) -> list[dict]:
+    """Commands in the order in which they were received."""
+    return sorted(commands.values(), key=_order)
+
+
+def _order(command: dict) -> tuple[int, int]:
+    return command["received_at"], command["request_id"]
+
+
+def add_commands(frames: Iterable[pd.DataFrame], state: GroupState) -> tuple[dict, dict, dict]:
+    """Add a task's new commands to its state; returns its record in the snapshot, the commands known before and the new ones."""
     start, known = map(json.loads, state.get) if state.exists else (None, {})
     new = {}
     for frame in frames:
@@ -41,20 +50,20 @@ def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState)
             start = start or {name: value for name, value in row.items() if name.startswith("s_")}
             if str(row["request_id"]) not in known:
                 new[str(row["request_id"])] = {name: value for name, value in row.items() if not name.startswith("s_")}
-    if not new:
-        return
     new = json.loads(json.dumps(new, default=_plain))
     start = json.loads(json.dumps(start, default=_plain))
-    known |= new
-    state.update((json.dumps(start), json.dumps(known)))
+    if new:
+        state.update((json.dumps(start), json.dumps(known | new)))
+    return start, known, new
 
-    def order(command: dict) -> tuple[int, int]:
-        return command["received_at"], command["request_id"]
 
-    first = min(map(order, new.values()))
-    commands = sorted(known.values(), key=order)
-    judged, _ = W.fold_commands(commands, W.initial_state(start))
-    yield W.typed_records(pd.DataFrame([row for row in judged if order(row) >= first]), JUDGED)
+def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge a task from the first of its new commands on."""
+    start, known, new = add_commands(frames, state)
+    if new:
+        first = min(map(_order, new.values()))
+        judged, _ = W.fold_commands(by_time(known | new), W.initial_state(start))
+        yield W.typed_records(pd.DataFrame([row for row in judged if _order(row) >= first]), JUDGED)
 
 
 def judge_stream(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> DataFrame:
