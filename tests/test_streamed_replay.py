@@ -12,7 +12,7 @@ from worklens.plans import workflow as jobs
 from worklens.plans.defaults import AS_OF, workspace
 from worklens.sources.workspace import table_path
 from worklens.streaming import dashboard, login_throttle, task_commands
-from worklens.streaming.request_volume import log_stream, request_volume, stream_request_volume
+from worklens.streaming.request_volume import log_stream, not_counted, request_volume, stream_request_volume
 
 
 @pytest.fixture
@@ -118,3 +118,18 @@ def test_requests_of_any_age_are_counted_once(spark, scratch_dir, shuffled_log):
         write(*parts)
         found = stream_request_volume(spark, folder, f"{scratch_dir}/volume", f"{scratch_dir}/checkpoint")
         assert sorted(found.collect()) == sorted(request_volume(spark.read.parquet(folder)).collect())
+
+
+def test_known_requests_are_not_sent_to_every_task(spark, capsys):
+    few = spark.range(10).withColumnRenamed("id", "request_id")
+    not_counted(few, few.where("request_id < 4")).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert not_counted(few, few.where("request_id < 4")).count() == 6
+
+
+def test_files_of_counted_requests_do_not_grow_with_days(spark, scratch_dir, shuffled_log):
+    folder, write = shuffled_log
+    write(0, 1)
+    stream_request_volume(spark, folder, f"{scratch_dir}/volume", f"{scratch_dir}/checkpoint")
+    seen = spark.read.parquet(f"{scratch_dir}/volume/seen")
+    assert len(seen.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < seen.select("day").distinct().count()
