@@ -133,3 +133,15 @@ def test_files_of_counted_requests_do_not_grow_with_days(spark, scratch_dir, shu
     stream_request_volume(spark, folder, f"{scratch_dir}/volume", f"{scratch_dir}/checkpoint")
     seen = spark.read.parquet(f"{scratch_dir}/volume/seen")
     assert len(seen.inputFiles()) <= int(spark.conf.get("spark.sql.shuffle.partitions")) < seen.select("day").distinct().count()
+
+
+def _batches(spark, folder):
+    return spark.read.parquet(folder).select("batch").distinct().count()
+
+
+def test_small_files_change_the_tiles_together(spark, scratch_dir, shuffled_log):
+    ws = workspace(spark, data_dir())
+    folder, write = shuffled_log
+    write(0, 1, 2)
+    dashboard.stream_dashboard(spark, log_stream(spark, folder).drop("part"), ws.tasks, ws.users, AS_OF, f"{scratch_dir}/tiles", f"{scratch_dir}/2")
+    assert _batches(spark, f"{scratch_dir}/tiles/totals") == 1

@@ -288,7 +288,11 @@ def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame,
                         include_patches: bool = True) -> DataFrame:
     """One row per workflow (and patch) request with its code and, when
     accepted, the task state it leaves."""
-    keyed = task_commands(requests, tasks, users, include_patches)
+    return fold_tasks(task_commands(requests, tasks, users, include_patches), sequential)
+
+
+def fold_tasks(keyed: DataFrame, sequential: bool = True) -> DataFrame:
+    """Judge the distinct commands that :func:`task_commands` gives."""
     # One shuffle by task; each partition is then folded in request order.
     ordered = keyed.repartition("_key").sortWithinPartitions("_key", "received_at", "request_id")
     folded = ordered.mapInPandas(lambda it: _fold_partition(it, sequential),

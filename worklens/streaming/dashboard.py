@@ -6,32 +6,14 @@ costs as much as it changes, not as much as there are tasks.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from worklens.operators import workflow as W
 from worklens.operators.reports import group_tiles, tiles_of_users
-from worklens.session import ship_by_value
-from worklens.streaming.task_commands import add_commands, by_time
+from worklens.streaming.task_commands import add_commands
 from worklens.streaming.totals import keep_totals
 
-ship_by_value(__name__)
-
-COUNTED = ["department_id", "assignee_id", "status", "deadline"]
-MOVES = "weight int, " + ", ".join(f"{name} string" for name in COUNTED)
-
-
-def _moves(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """The task as it was counted so far, with weight -1, and as it is now, with weight 1."""
-    start, known, new = add_commands(frames, state)
-    before, after = (W.fold_commands(by_time(commands), W.initial_state(start))[1] for commands in (known, known | new)) if new else (None, None)
-    if before and any(before[name] != after[name] for name in COUNTED):
-        yield pd.DataFrame([{"weight": weight} | {name: task[name] for name in COUNTED} for weight, task in ((-1, before), (1, after))])
-
 
 def stream_dashboard(spark: SparkSession, requests: DataFrame, tasks: DataFrame, users: DataFrame, as_of, output: str,
                      checkpoint: str) -> DataFrame:
@@ -41,12 +23,15 @@ def stream_dashboard(spark: SparkSession, requests: DataFrame, tasks: DataFrame,
     with ``as_of``, which must stay the same.  A later call with the same ``output`` and ``checkpoint`` goes on where this
     one stopped.  Late requests and copies are treated as in the batch replay, whatever the order of the log's files.
     """
-    commands = W.task_commands(requests, tasks, users, distinct=False).withColumn("received_at", F.unix_micros("received_at"))
-    moves = commands.groupBy("_key").applyInPandasWithState(
-        _moves, MOVES, "start string, commands string", "update", GroupStateTimeout.NoTimeout)
 
-    def changes(batch: DataFrame, _: int) -> DataFrame:
-        return group_tiles(batch.withColumn("deadline", F.col("deadline").cast("timestamp")), as_of, "weight")
+    def changes(batch: DataFrame, number: int) -> DataFrame:
+        """Each touched task as it was counted so far, with weight -1, and as it is now, with weight 1."""
+        commands = add_commands(batch, number, tasks, users, f"{output}/commands")
+        touched = tasks.join(commands.select(F.col("task_id").alias("id")).distinct(), "id", "left_semi")
+        before, after = (W.task_versions(W.fold_tasks(known.dropDuplicates(["request_id"])), touched)
+                         for known in (commands.where(F.col("batch") < number), commands))
+        both = before.withColumn("weight", F.lit(-1)).unionByName(after.withColumn("weight", F.lit(1)))
+        return group_tiles(both, as_of, "weight")
 
-    tiles = keep_totals(moves, group_tiles(tasks, as_of), ["scope_kind", "scope_key"], changes, output, checkpoint)
+    tiles = keep_totals(requests, group_tiles(tasks, as_of), ["scope_kind", "scope_key"], changes, f"{output}/totals", checkpoint)
     return tiles_of_users(users, tiles)

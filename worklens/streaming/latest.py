@@ -6,16 +6,22 @@ last judgement of each row counts.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
-def write_judged(judged: DataFrame, output: str, checkpoint: str) -> StreamingQuery:
-    """Judge all that the source holds now, from where the last run with this checkpoint stopped."""
+def write_judged(judged: DataFrame, output: str, checkpoint: str,
+                 judge: Callable[[DataFrame, int], DataFrame] = lambda batch, _: batch) -> StreamingQuery:
+    """Judge all that the source holds now, from where the last run with this checkpoint stopped.
+
+    ``judge`` turns a micro-batch and its number into judgements, if the stream doesn't hold them already.
+    """
 
     def publish(batch: DataFrame, number: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{output}/batch={number}")
+        judge(batch, number).write.mode("overwrite").parquet(f"{output}/batch={number}")
 
     return (judged.writeStream.outputMode("update").foreachBatch(publish)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

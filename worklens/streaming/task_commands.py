@@ -1,76 +1,31 @@
 """Hand-overs and edits of tasks, judged as they arrive.
 
-The state of a task is its record in the snapshot and the commands sent since, by request.  The log holds requests days
-after they were received, and a late one can change what later ones were allowed to do.  So its commands are judged
-again from the late one on, in the order in which they were received, and the last judgement of each counts.  At any time
-the results equal those of the batch replay over the log read so far, whatever the order of its files, and copies of a
-request change nothing.
+The state of a task is the commands sent for it so far, each with the task's record in the snapshot; every micro-batch
+adds those that it brings to files.  The log holds requests days after they were received, and a late one can change what
+later ones were allowed to do.  So all commands of the tasks that a batch touches are judged again, in the order in which
+they were received, and the last judgement of each counts.  At any time the results equal those of the batch replay over
+the log read so far, whatever the order of its files, and copies of a request change nothing.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Iterable, Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from worklens.operators import workflow as W
-from worklens.session import ship_by_value
 from worklens.streaming.latest import last_judged, write_judged
 
-ship_by_value(__name__)
-
-# Times travel as microseconds; the fold only compares them and passes them on.
-JUDGED = W.COMMAND_SCHEMA.replace("received_at timestamp", "received_at long").replace("deadline timestamp", "deadline string")
-
-
-def _plain(value):
-    return value.tolist() if hasattr(value, "tolist") else str(value)
-
-
-def by_time(commands: dict) -> list[dict]:
-    """Commands in the order in which they were received."""
-    return sorted(commands.values(), key=_order)
-
-
-def _order(command: dict) -> tuple[int, int]:
-    return command["received_at"], command["request_id"]
 
+def add_commands(batch: DataFrame, number: int, tasks: DataFrame, users: DataFrame, folder: str) -> DataFrame:
+    """Add a micro-batch's commands to those in ``folder``; returns all commands so far of the tasks that it touches.
 
-def add_commands(frames: Iterable[pd.DataFrame], state: GroupState) -> tuple[dict, dict, dict]:
-    """Add a task's new commands to its state; returns its record in the snapshot, the commands known before and the new ones."""
-    start, known = map(json.loads, state.get) if state.exists else (None, {})
-    new = {}
-    for frame in frames:
-        for row in frame.to_dict("records"):
-            row = {name: W.none_for_missing(value) for name, value in row.items()}
-            start = start or {name: value for name, value in row.items() if name.startswith("s_")}
-            if str(row["request_id"]) not in known:
-                new[str(row["request_id"])] = {name: value for name, value in row.items() if not name.startswith("s_")}
-    new = json.loads(json.dumps(new, default=_plain))
-    start = json.loads(json.dumps(start, default=_plain))
-    if new:
-        state.update((json.dumps(start), json.dumps(known | new)))
-    return start, known, new
-
-
-def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Judge a task from the first of its new commands on."""
-    start, known, new = add_commands(frames, state)
-    if new:
-        first = min(map(_order, new.values()))
-        judged, _ = W.fold_commands(by_time(known | new), W.initial_state(start))
-        yield W.typed_records(pd.DataFrame([row for row in judged if _order(row) >= first]), JUDGED)
-
-
-def judge_stream(requests: DataFrame, tasks: DataFrame, users: DataFrame) -> DataFrame:
-    """Judgements of the task commands in a stream of requests; one request may be judged several times."""
-    commands = W.task_commands(requests, tasks, users, distinct=False).withColumn("received_at", F.unix_micros("received_at"))
-    return commands.groupBy("_key").applyInPandasWithState(
-        _judge_again, JUDGED, "start string, commands string", "update", GroupStateTimeout.NoTimeout)
+    Copies of a request are left in; ``batch`` tells when each came.
+    """
+    spark, commands = tasks.sparkSession, W.task_commands(batch, tasks, users)
+    commands.write.mode("overwrite").parquet(f"{folder}/batch={number}")
+    known = spark.read.schema(f"{commands.schema.toDDL()}, batch int").parquet(folder).where(F.col("batch") <= number)
+    touched = known.where(F.col("batch") == number).select("_key").distinct()
+    return known.join(touched, "_key", "left_semi") if number else known
 
 
 def replay_stream(spark: SparkSession, requests: DataFrame, tasks: DataFrame, users: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -79,6 +34,9 @@ def replay_stream(spark: SparkSession, requests: DataFrame, tasks: DataFrame, us
     ``requests`` is a stream of the log, ``tasks`` and ``users`` are the snapshot that it continues.  A later call with
     the same ``output`` and ``checkpoint`` goes on where this one stopped.
     """
-    write_judged(judge_stream(requests, tasks, users), output, checkpoint).awaitTermination()
-    judged = last_judged(spark, output, JUDGED)
-    return judged.withColumns({"received_at": F.timestamp_micros("received_at"), "deadline": F.col("deadline").cast("timestamp")})
+
+    def judge(batch: DataFrame, number: int) -> DataFrame:
+        return W.fold_tasks(add_commands(batch, number, tasks, users, f"{output}/commands").dropDuplicates(["request_id"]))
+
+    write_judged(requests, f"{output}/judged", checkpoint, judge).awaitTermination()
+    return last_judged(spark, f"{output}/judged", W.COMMAND_SCHEMA)
