@@ -139,6 +139,14 @@ def _batches(spark, folder):
     return spark.read.parquet(folder).select("batch").distinct().count()
 
 
+def test_small_files_are_judged_together(spark, scratch_dir, shuffled_log):
+    ws = workspace(spark, data_dir())
+    folder, write = shuffled_log
+    write(0, 1, 2)
+    task_commands.replay_stream(spark, log_stream(spark, folder).drop("part"), ws.tasks, ws.users, f"{scratch_dir}/judged", f"{scratch_dir}/1")
+    assert _batches(spark, f"{scratch_dir}/judged/judged") == 1
+
+
 def test_small_files_change_the_tiles_together(spark, scratch_dir, shuffled_log):
     ws = workspace(spark, data_dir())
     folder, write = shuffled_log
