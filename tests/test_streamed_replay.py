@@ -153,3 +153,14 @@ def test_small_files_change_the_tiles_together(spark, scratch_dir, shuffled_log)
     write(0, 1, 2)
     dashboard.stream_dashboard(spark, log_stream(spark, folder).drop("part"), ws.tasks, ws.users, AS_OF, f"{scratch_dir}/tiles", f"{scratch_dir}/2")
     assert _batches(spark, f"{scratch_dir}/tiles/totals") == 1
+
+
+def test_addresses_share_rows_of_state(spark, scratch_dir, monkeypatch):
+    """Made-up logins of 50 addresses."""
+    monkeypatch.setattr(login_throttle, "GROUPS", 3)
+    start, log = dt.datetime(2025, 4, 2), workspace(spark, data_dir()).api_requests
+    rows = [(n, start + dt.timedelta(seconds=n), start, f"10.0.0.{n % 50}", None, None, "POST", "/api/auth/login", None) for n in range(700)]
+    spark.createDataFrame(rows, log.schema).write.parquet(f"{scratch_dir}/log")
+    found = login_throttle.throttle_stream(spark, log_stream(spark, f"{scratch_dir}/log"), f"{scratch_dir}/judged", f"{scratch_dir}/checkpoint")
+    assert sorted(found.collect()) == sorted(requests.throttle_logins(spark.createDataFrame(rows, log.schema)).collect())
+    assert spark.read.format("statestore").load(f"{scratch_dir}/checkpoint").count() <= 3

@@ -7,6 +7,7 @@ Attempts older than the watermark are settled and leave the state; an address wi
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -22,6 +23,8 @@ from worklens.streaming.latest import last_judged, write_judged
 ship_by_value(__name__)
 
 JUDGED = "request_id long, ip string, window_start long, attempt_no int"
+GROUPS = 2048
+"""Addresses are handed to Python in so many groups, since each hand-over costs far more than judging an address."""
 LATENESS = "4 days"
 """The log holds requests at most three days after they were received."""
 
@@ -39,27 +42,47 @@ def number_attempts(times: np.ndarray, start: int | None, count: int) -> tuple[n
     return starts, numbers
 
 
-def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.hasTimedOut:
-        state.remove()
-        return
-    start, count, known = state.get if state.exists else (None, 0, b"")
-    known = np.frombuffer(known, np.int64).reshape(-1, 2)
-    new = np.concatenate([frame[["t", "request_id"]].to_numpy(np.int64) for frame in frames])
-    new = np.unique(new[~np.isin(new[:, 1], known[:, 1])], axis=0)
+def judge_address(known: tuple, new: np.ndarray, watermark: int) -> tuple[tuple, np.ndarray]:
+    """The state of an address after new attempts (time, request), and the judgements that these change: request, window, number.
+
+    The state is the window that was open before the kept attempts, its number of attempts until then, and those attempts.
+    """
+    start, count, kept = known
+    new = np.unique(new[~np.isin(new[:, 1], kept[:, 1])], axis=0)
     # Rows are sorted by time, then request.
-    attempts = np.unique(np.concatenate([known, new]), axis=0)
+    attempts = np.unique(np.concatenate([kept, new]), axis=0)
     starts, numbers = number_attempts(attempts[:, 0], start, count)
-    settled = np.searchsorted(attempts[:, 0], state.getCurrentWatermarkMs() * 1000)
+    settled = np.searchsorted(attempts[:, 0], watermark)
     if settled:
         start, count = int(starts[settled - 1]), int(numbers[settled - 1])
-    state.update((start, count, attempts[settled:].tobytes()))
-    last = int(attempts[-1, 0]) if len(attempts) else start
-    state.setTimeoutTimestamp(max(state.getCurrentWatermarkMs(), (last + THROTTLE_WINDOW_MICROS) // 1000) + 1)
-    if len(new):
-        changed = attempts[:, 0] >= new[0, 0]
-        yield pd.DataFrame({"request_id": attempts[changed, 1], "ip": key[0], "window_start": starts[changed],
-                            "attempt_no": numbers[changed].astype(np.int32)})
+    changed = attempts[:, 0] >= new[0, 0] if len(new) else np.zeros(len(attempts), bool)
+    return (start, count, attempts[settled:]), np.column_stack([attempts[:, 1], starts, numbers])[changed]
+
+
+def _judge_again(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Judge the addresses of one group, each by its own state."""
+    if state.hasTimedOut:
+        state.remove()
+        return
+    watermark = state.getCurrentWatermarkMs() * 1000
+    known = json.loads(state.get[0]) if state.exists else {}
+    new = pd.concat(list(frames)).sort_values("ip", kind="stable")
+    attempts, ips = new[["t", "request_id"]].to_numpy(np.int64), new["ip"].to_numpy()
+    edges, judged = [0, *(np.flatnonzero(ips[1:] != ips[:-1]) + 1), len(ips)], []
+    for first, last in zip(edges, edges[1:]):
+        start, count, kept = known.get(ips[first], (None, 0, []))
+        (start, count, kept), changed = judge_address((start, count, np.array(kept, np.int64).reshape(-1, 2)), attempts[first:last], watermark)
+        known[ips[first]] = start, count, kept.tolist()
+        judged.append((ips[first], changed))
+    # An address is done when its window is over and no late attempt can precede those it had.
+    ends = {ip: (kept[-1][0] if kept else start) + THROTTLE_WINDOW_MICROS for ip, (start, _, kept) in known.items()}
+    known = {ip: value for ip, value in known.items() if value[2] or ends[ip] > watermark}
+    state.update((json.dumps(known),))
+    state.setTimeoutTimestamp(max(watermark, *ends.values()) // 1000 + 1)
+    rows = np.concatenate([changed for _, changed in judged])
+    if len(rows):
+        yield pd.DataFrame({"request_id": rows[:, 0], "ip": np.repeat([ip for ip, _ in judged], [len(changed) for _, changed in judged]),
+                            "window_start": rows[:, 1], "attempt_no": rows[:, 2].astype(np.int32)})
 
 
 def throttle_stream(spark: SparkSession, requests: DataFrame, output: str, checkpoint: str, lateness: str = LATENESS) -> DataFrame:
@@ -70,9 +93,9 @@ def throttle_stream(spark: SparkSession, requests: DataFrame, output: str, check
     where this one stopped.
     """
     attempts = login_requests(requests).withWatermark("received_at", lateness).select(
-        "ip", "received_at", F.unix_micros("received_at").alias("t"), "request_id")
-    judged = attempts.groupBy("ip").applyInPandasWithState(
-        _judge_again, JUDGED, "start long, count long, attempts binary", "update", GroupStateTimeout.EventTimeTimeout)
+        F.pmod(F.xxhash64("ip"), F.lit(GROUPS)).alias("address_group"), "ip", "received_at", F.unix_micros("received_at").alias("t"), "request_id")
+    judged = attempts.groupBy("address_group").applyInPandasWithState(
+        _judge_again, JUDGED, "addresses string", "update", GroupStateTimeout.EventTimeTimeout)
     write_judged(judged, output, checkpoint).awaitTermination()
     return last_judged(spark, output, JUDGED).select(
         "request_id", "ip", F.timestamp_micros("window_start").alias("window_start"), "attempt_no",
