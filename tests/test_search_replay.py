@@ -3,12 +3,13 @@
 import datetime as dt
 from urllib.parse import quote
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
 from worklens.operators.access import load_principal
 from worklens.operators.search import global_search
-from worklens.operators.search_replay import patterns, replay_searches
+from worklens.operators.search_replay import group_codes, patterns, replay_searches
 from worklens.plans.defaults import workspace
 
 SENT = dt.datetime(2025, 4, 2)
@@ -41,3 +42,10 @@ def test_parts_that_matches_must_hold(spark):
     texts = {"Отчёт": ["отч", "тчё", "чёт"], "аб%в": ["аб"], "а_б%": ["а", "б"], "%_": [""], "5\\%0": ["5%0"], "abc\\": [""], "\\\\%ab": ["ab"]}
     found = patterns(spark.createDataFrame([(text,) for text in texts], "q string")).select("q", F.sort_array("groups")).collect()
     assert {row[0]: row[1] for row in found} == {text: sorted(parts) for text, parts in texts.items()}
+
+
+def test_rows_name_only_the_groups_that_are_looked_for():
+    wanted = group_codes(["чёт", "нет"], [3])
+    assert len(group_codes(["отчёт", "чётный"], [3])) == 6
+    assert group_codes(["отчёт", "чётный", ""], [3], wanted).tolist() == group_codes(["чёт"], [3]).tolist()
+    assert group_codes([""], [0, 2]).tolist() == [0] and group_codes(["аб"], [3], np.array([-1])).tolist() == []

@@ -8,15 +8,19 @@ that apply; the first hits are taken once for every pattern and such scope, not
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from worklens.functions.columns import js_trim
 from worklens.operators.access import TOP_ROLES
 from worklens.operators.search import TYPE_ORDER
-from worklens.session import cut_lineage
+from worklens.session import cut_lineage, ship_by_value
 from worklens.sources.request_log import requests_for
 
+ship_by_value(__name__)
+
 MOST_HITS = 30
 GRAM = 3
 BROADCAST_PATTERNS = 100_000
@@ -39,10 +43,33 @@ def _overlapping(text: Column, size: int) -> Column:
     return F.regexp_extract_all(text, F.lit(f"(?s)(?=({'.' * size}))"), F.lit(1))
 
 
-def _held(texts: Column, sizes: list[int]) -> Column:
-    """All groups of so many characters in several texts; every text holds the group of none."""
-    groups = [F.flatten(F.transform(texts, lambda text: _overlapping(text, size))) for size in sizes if size]
-    return F.concat(*groups, *[F.array(F.lit("")) for size in sizes if not size])
+def group_codes(texts: list[str], sizes: list[int], wanted: np.ndarray | None = None) -> np.ndarray:
+    """The distinct groups of so many characters in several texts, each as one number; every text holds the group of none, 0."""
+    found = [np.zeros(int(0 in sizes), np.int64)]
+    for text in texts:
+        # 21 bits hold any character, so three fit into a number.
+        points = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.int64) + 1
+        for size in sizes:
+            if 0 < size <= len(points):
+                codes = np.zeros(len(points) - size + 1, np.int64)
+                for at in range(size):
+                    codes = codes << 21 | points[at:at + len(codes)]
+                found.append(codes)
+    codes = np.concatenate(found)
+    if wanted is not None:
+        codes = codes[wanted[np.searchsorted(wanted[:-1], codes)] == codes]
+    return np.unique(codes)
+
+
+def _held(texts: Column, sizes: list[int], wanted: np.ndarray | None = None) -> Column:
+    """Codes of the groups of so many characters in several texts; ``wanted`` names those of interest, sorted, unless it's all."""
+
+    def held(rows: pa.Array) -> pa.Array:
+        codes = [group_codes(row, sizes, wanted) for row in rows.to_pylist()]
+        ends = np.cumsum([0] + [len(found) for found in codes])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(codes) if codes else [], pa.int64()))
+
+    return F.arrow_udf(held, "array<long>")(texts)
 
 
 def patterns(texts: DataFrame) -> DataFrame:
@@ -54,7 +81,7 @@ def patterns(texts: DataFrame) -> DataFrame:
     parts = F.split(F.replace(F.regexp_replace(marked, "(?<!\x01)[%_]", "\x02"), F.lit("\x01"), F.lit("")), "\x02")
     groups = F.array(F.lit(""))
     for size in range(1, GRAM + 1):
-        found = F.array_distinct(_held(parts, [size]))
+        found = F.array_distinct(F.flatten(F.transform(parts, lambda part: _overlapping(part, size))))
         groups = F.when(F.size(found) > 0, found).otherwise(groups)
     # A single backslash at the end makes the closing wildcard literal.
     groups = F.when(F.col("q").rlike(r"(?s)^(?:[^\\]|\\.)*\\$"), F.array(F.lit(""))).otherwise(groups)
@@ -80,16 +107,23 @@ def _searched(tasks: DataFrame, comments: DataFrame, projects: DataFrame, users:
 def _matches(rows: DataFrame, asked: DataFrame) -> DataFrame:
     """q, type, id and scopes of every row that a pattern matches."""
     sizes = [row[0] for row in asked.select(F.explode("groups").alias("part")).select(F.length("part")).distinct().collect()]
-    held = F.array_distinct(_held(F.transform("texts", lambda text: F.coalesce(F.lower(text), F.lit(""))), sizes))
-
-    def small(frame: DataFrame) -> DataFrame:
-        return F.broadcast(frame) if frame.count() <= BROADCAST_PATTERNS else frame
-
-    parts = cut_lineage(asked.select("q", "pattern", F.explode("groups").alias("part")))
-    counts = (rows.select(F.explode(held).alias("part")).join(small(parts.select("part").distinct()), "part", "left_semi")
-              .groupBy("part").agg(F.count(F.lit(1)).alias("held")))
+    lowered = F.transform("texts", lambda text: F.coalesce(F.lower(text), F.lit("")))
+
+    def holding(frame: DataFrame) -> tuple[DataFrame, Column]:
+        """``frame`` with parts to look for, and those that each row holds.  If they are few, rows name no others."""
+        parts = frame.select("part").distinct()
+        if frame.count() > BROADCAST_PATTERNS:
+            return frame, _held(lowered, sizes)
+        return F.broadcast(frame), _held(lowered, sizes, np.array(sorted(row.part for row in parts.collect()) or [-1], np.int64))
+
+    # A group's own code is the largest of those that it holds.
+    parts = asked.select("q", "pattern", F.explode("groups").alias("part"))
+    parts = cut_lineage(parts.withColumn("part", F.array_max(_held(F.array("part"), list(range(GRAM + 1))))))
+    every, held = holding(cut_lineage(parts.select("part").distinct()))
+    counts = rows.select(F.explode(held).alias("part")).join(every, "part", "left_semi").groupBy("part").agg(F.count(F.lit(1)).alias("held"))
     rarest = parts.join(counts, "part", "left").groupBy("q", "pattern").agg(F.min_by("part", F.struct(F.coalesce("held", F.lit(0)), "part")).alias("part"))
-    return (rows.withColumn("part", F.explode(held)).join(small(cut_lineage(rarest)), "part")
+    rarest, held = holding(cut_lineage(rarest))
+    return (rows.withColumn("part", F.explode(held)).join(rarest, "part")
             .where("exists(texts, text -> text ILIKE pattern)").select("q", "type", "id", "scopes"))
 
 
