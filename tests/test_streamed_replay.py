@@ -147,6 +147,16 @@ def test_small_files_are_judged_together(spark, scratch_dir, shuffled_log):
     assert _batches(spark, f"{scratch_dir}/judged/judged") == 1
 
 
+def test_kept_commands_leave_out_the_records_of_their_tasks(spark, scratch_dir, shuffled_log):
+    """Else every batch would write, read and move the tasks' texts again with each command."""
+    ws = workspace(spark, data_dir())
+    folder, write = shuffled_log
+    write(0)
+    task_commands.replay_stream(spark, log_stream(spark, folder).drop("part"), ws.tasks, ws.users, f"{scratch_dir}/judged", f"{scratch_dir}/3")
+    kept = spark.read.parquet(f"{scratch_dir}/judged/commands")
+    assert not kept.isEmpty() and not [name for name in kept.columns if name.startswith("s_")]
+
+
 def test_small_files_change_the_tiles_together(spark, scratch_dir, shuffled_log):
     ws = workspace(spark, data_dir())
     folder, write = shuffled_log

@@ -3,7 +3,7 @@ time per task, and deriving the history and notifications they produce.
 
 Whether a command is legal depends on the state earlier accepted commands
 left, so commands are shuffled by task id, ordered by (received_at,
-request_id) and folded per task with ``applyInPandas``.  Everything that
+request_id) and folded per task with ``mapInArrow``.  Everything that
 does not depend on that order -- parsing bodies, validating fields, looking
 up actors and targets -- is done beforehand with Spark joins, so the Python
 step only walks the small rule table below.
@@ -11,7 +11,9 @@ step only walks the small rule table below.
 
 from __future__ import annotations
 
-import pandas as pd
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -100,10 +102,6 @@ def _visible(role, actor, actor_dept, state) -> bool:
     return False
 
 
-def none_for_missing(x):
-    return None if x is None or (isinstance(x, float) and x != x) or x is pd.NaT else x
-
-
 def judge_workflow(state: dict, c: dict) -> tuple[int, dict | None]:
     """Code and new state for one hand-over against the current task state."""
     role = c["a_role"]
@@ -189,8 +187,7 @@ def judge_patch(state: dict, c: dict) -> tuple[int, dict | None]:
 
 
 STATE_COLUMNS = ["assignee_id", "status", "current_stage", "return_reason", "return_count", "version",
-                 "title", "description", "priority", "deadline", "position", "department_id", "creator_id",
-                 "updated_at", "stage_started_at"]
+                 "title", "description", "priority", "deadline", "position", "department_id", "creator_id"]
 
 
 def fold_commands(rows: list[dict], state: dict | None, sequential: bool = True) -> tuple[list[dict], dict | None]:
@@ -227,48 +224,34 @@ def initial_state(c: dict) -> dict | None:
     return state
 
 
-def _fold_partition(batches, sequential: bool):
+# Instants travel as numbers and deadlines as text: the fold only passes them on.
+FOLDED_SCHEMA = COMMAND_SCHEMA.replace("received_at timestamp", "received_at long").replace("deadline timestamp", "deadline string")
+_ARROW_TYPES = {"long": pa.int64(), "int": pa.int32(), "string": pa.string(), "boolean": pa.bool_(), "array<string>": pa.list_(pa.string())}
+
+
+def _fold_partition(batches: Iterable[pa.RecordBatch], sequential: bool, copies: bool) -> Iterator[pa.RecordBatch]:
     """Fold a partition sorted by (task, received_at, request_id); a task's
     state is carried across Arrow batches of the same partition."""
-    key, state = object(), None
-    for pdf in batches:
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in (column.split(" ") for column in FOLDED_SCHEMA.split(", "))])
+    key, state, last = object(), None, None
+    for batch in batches:
         out = []
-        for raw in pdf.to_dict("records"):
-            c = {k: none_for_missing(v) for k, v in raw.items()}
+        for c in batch.to_pylist():
             if c["_key"] != key:
                 key, state = c["_key"], initial_state(c)
+            elif copies and c["request_id"] == last:
+                continue
+            last = c["request_id"]
             recs, new_state = fold_commands([c], state, True)
             if sequential:
                 state = new_state
             out.extend(recs)
-        yield typed_records(pd.DataFrame(out))
-
-
-def typed_records(df: pd.DataFrame, schema: str = COMMAND_SCHEMA) -> pd.DataFrame:
-    """Give the fold's records the column types of ``schema``."""
-    cols = [c.split(" ")[0] for c in schema.split(", ")]
-    df = df.reindex(columns=cols)
-    if "received_at timestamp" in schema:
-        df["received_at"] = pd.to_datetime(df["received_at"])
-    ints = ("request_id", "task_id", "code", "return_count", "version", "position")
-    for c in cols:
-        if c in ("received_at", "fields"):
-            continue
-        values = df[c].astype(object)
-        if c in ints:
-            df[c] = pd.Series([None if pd.isna(x) else int(x) for x in values], dtype=object, index=df.index)
-        elif c == "deadline_set":
-            df[c] = pd.Series([None if pd.isna(x) else bool(x) for x in values], dtype=object, index=df.index)
-        else:
-            df[c] = values.where(values.notna(), None)
-    return df
+        yield pa.RecordBatch.from_pylist(out, schema)
 
 
-def task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, include_patches: bool = True,
-                  distinct: bool = True) -> DataFrame:
-    """Workflow (and patch) requests, each with the snapshot's state of its task; ``_key`` names the task."""
+def sent_commands(requests: DataFrame, users: DataFrame, include_patches: bool = True, distinct: bool = True) -> DataFrame:
+    """Workflow (and patch) requests; ``_key`` names the task."""
     wf = workflow_commands(requests, users, distinct)
-    cmds = wf
     if include_patches:
         cmds = wf.unionByName(patch_commands(requests, users, distinct), allowMissingColumns=True)
     else:
@@ -276,28 +259,31 @@ def task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, inclu
                                "p_title": F.lit(None).cast("string"), "p_description": F.lit(None).cast("string"),
                                "p_priority": F.lit(None).cast("string"), "p_status": F.lit(None).cast("string"),
                                "p_deadline": F.lit(None).cast("timestamp"), "p_position": F.lit(None).cast("int")})
+    return cmds.withColumns({"_key": F.coalesce(F.col("task_id"), -F.col("request_id")), "p_deadline": F.col("p_deadline").cast("string")})
+
+
+def with_tasks(commands: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Commands, each with the snapshot's state of its task."""
     snap = tasks.select(F.col("id").alias("task_id"), F.lit(True).alias("s_exists"),
                         *[F.col(c).alias("s_" + c) for c in STATE_COLUMNS])
-    cmds = cmds.join(snap, "task_id", "left").withColumn("s_exists", F.coalesce("s_exists", F.lit(False)))
-    keyed = cmds.withColumn("_key", F.coalesce(F.col("task_id"), -F.col("request_id")))
-    # Deadlines travel as text: the fold only passes them on, and pandas knows no dates after 2262.
-    return keyed.withColumns({c: F.col(c).cast("string") for c in ("p_deadline", "s_deadline")})
+    return commands.join(snap, "task_id", "left").withColumns({
+        "s_exists": F.coalesce("s_exists", F.lit(False)), "s_deadline": F.col("s_deadline").cast("string")})
 
 
 def judge_task_commands(requests: DataFrame, tasks: DataFrame, users: DataFrame, sequential: bool = True,
                         include_patches: bool = True) -> DataFrame:
     """One row per workflow (and patch) request with its code and, when
     accepted, the task state it leaves."""
-    return fold_tasks(task_commands(requests, tasks, users, include_patches), sequential)
+    return fold_tasks(with_tasks(sent_commands(requests, users, include_patches), tasks), sequential)
 
 
-def fold_tasks(keyed: DataFrame, sequential: bool = True) -> DataFrame:
-    """Judge the distinct commands that :func:`task_commands` gives."""
-    # One shuffle by task; each partition is then folded in request order.
+def fold_tasks(commands: DataFrame, sequential: bool = True, copies: bool = False) -> DataFrame:
+    """Judge the commands that :func:`with_tasks` gives.  With ``copies``, a request may come several times and is judged once."""
+    # One shuffle by task; each partition is then folded in request order, in which copies follow each other.
+    keyed = commands.withColumn("received_at", F.unix_micros("received_at"))
     ordered = keyed.repartition("_key").sortWithinPartitions("_key", "received_at", "request_id")
-    folded = ordered.mapInPandas(lambda it: _fold_partition(it, sequential),
-                                 COMMAND_SCHEMA.replace("deadline timestamp", "deadline string"))
-    return folded.withColumn("deadline", F.col("deadline").cast("timestamp"))
+    folded = ordered.mapInArrow(lambda batches: _fold_partition(batches, sequential, copies), FOLDED_SCHEMA)
+    return folded.withColumns({"received_at": F.timestamp_micros("received_at"), "deadline": F.col("deadline").cast("timestamp")})
 
 
 def _json_literal(c):

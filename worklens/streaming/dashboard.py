@@ -28,7 +28,7 @@ def stream_dashboard(spark: SparkSession, requests: DataFrame, tasks: DataFrame,
         """Each touched task as it was counted so far, with weight -1, and as it is now, with weight 1."""
         commands = add_commands(batch, number, tasks, users, f"{output}/commands")
         touched = tasks.join(commands.select(F.col("task_id").alias("id")).distinct(), "id", "left_semi")
-        before, after = (W.task_versions(W.fold_tasks(known.dropDuplicates(["request_id"])), touched)
+        before, after = (W.task_versions(W.fold_tasks(known, copies=True), touched)
                          for known in (commands.where(F.col("batch") < number), commands))
         both = before.withColumn("weight", F.lit(-1)).unionByName(after.withColumn("weight", F.lit(1)))
         return group_tiles(both, as_of, "weight")

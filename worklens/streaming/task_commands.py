@@ -1,7 +1,7 @@
 """Hand-overs and edits of tasks, judged as they arrive.
 
-The state of a task is the commands sent for it so far, each with the task's record in the snapshot; every micro-batch
-adds those that it brings to files.  The log holds requests days after they were received, and a late one can change what
+The state of a task is the commands sent for it so far; every micro-batch adds those that it brings to files, and the task's
+record in the snapshot joins them only when they are judged.  The log holds requests days after they were received, and a late one can change what
 later ones were allowed to do.  So all commands of the tasks that a batch touches are judged again, in the order in which
 they were received, and the last judgement of each counts.  At any time the results equal those of the batch replay over
 the log read so far, whatever the order of its files, and copies of a request change nothing.
@@ -21,11 +21,11 @@ def add_commands(batch: DataFrame, number: int, tasks: DataFrame, users: DataFra
 
     Copies of a request are left in; ``batch`` tells when each came.
     """
-    spark, commands = tasks.sparkSession, W.task_commands(batch, tasks, users)
+    spark, commands = tasks.sparkSession, W.sent_commands(batch, users, distinct=False)
     commands.write.mode("overwrite").parquet(f"{folder}/batch={number}")
     known = spark.read.schema(f"{commands.schema.toDDL()}, batch int").parquet(folder).where(F.col("batch") <= number)
     touched = known.where(F.col("batch") == number).select("_key").distinct()
-    return known.join(touched, "_key", "left_semi") if number else known
+    return W.with_tasks(known.join(touched, "_key", "left_semi") if number else known, tasks)
 
 
 def replay_stream(spark: SparkSession, requests: DataFrame, tasks: DataFrame, users: DataFrame, output: str, checkpoint: str) -> DataFrame:
@@ -36,7 +36,7 @@ def replay_stream(spark: SparkSession, requests: DataFrame, tasks: DataFrame, us
     """
 
     def judge(batch: DataFrame, number: int) -> DataFrame:
-        return W.fold_tasks(add_commands(batch, number, tasks, users, f"{output}/commands").dropDuplicates(["request_id"]))
+        return W.fold_tasks(add_commands(batch, number, tasks, users, f"{output}/commands"), copies=True)
 
     write_judged(requests, f"{output}/judged", checkpoint, judge).awaitTermination()
     return last_judged(spark, f"{output}/judged", W.COMMAND_SCHEMA)
