@@ -57,3 +57,13 @@ def test_links_to_members_beside_the_pivot_of_a_large_node(spark, monkeypatch):
     found = nd.group_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in found.collect()} == grouped_by_hand(rows)
     assert {r.component_id for r in found.collect()} == {1}
+
+
+def test_nodes_are_not_joined_anew_each_time_they_are_read(docs, monkeypatch, capsys):
+    """Else plans grow with every level of large nodes, and the driver holds them."""
+    monkeypatch.setattr(nd, "SMALL", 5)
+    sets = docs.mapInArrow(nd._sketch, "doc_id long, n_shingles long, set_name string, tokens array<int>, marks binary").where("n_shingles > 0")
+    nodes, links = nd._tree_nodes(sets.select("doc_id", "tokens", "marks"), docs)
+    capsys.readouterr()
+    nodes.explain()
+    assert links is not None and "Join" not in capsys.readouterr().out

@@ -94,8 +94,10 @@ def _tree_nodes(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame
         blocks = F.ceil(F.col("held") / SMALL).cast("int")
         own = F.array(F.pmod(F.xxhash64("doc_id"), blocks).cast("int"))
         shared = F.explode(F.when(F.col("linked"), own).otherwise(F.sequence(F.lit(0), blocks - 1)))
-        small = small.unionByName(members.where(F.col("apart").between(1, FEW)).select("tree", "node", "doc_id", shared.alias("block"))
-                                  .select("tree", F.xxhash64("node", "block").alias("node"), "doc_id"))
+        # Written once, or each level would add its joins to all later plans.
+        small = small.unionByName(cut_lineage(
+            members.where(F.col("apart").between(1, FEW)).select("tree", "node", "doc_id", shared.alias("block"))
+            .select("tree", F.xxhash64("node", "block").alias("node"), "doc_id")))
         level += 1
         branched = members.where(F.col("apart") > FEW).join(sets.select("doc_id", "tokens"), "doc_id")
         nodes = cut_lineage(_shared(branched.select("tree", F.xxhash64("node", _next_node(level)).alias("node"), "doc_id")))
