@@ -67,3 +67,26 @@ def test_nodes_are_not_joined_anew_each_time_they_are_read(docs, monkeypatch, ca
     capsys.readouterr()
     nodes.explain()
     assert links is not None and "Join" not in capsys.readouterr().out
+
+
+def digits_of_estimated_sizes(frame, capsys):
+    capsys.readouterr()
+    frame.explain("cost")
+    return max(map(int, re.findall(r"E\+(\d+)", capsys.readouterr().out)), default=0)
+
+
+def test_estimated_sizes_do_not_grow_with_the_rounds(spark, capsys):
+    """Else a large corpus, which takes more rounds, fills the driver's memory with the digits of these numbers."""
+    groups = nd.components(spark.createDataFrame([(i, i + 1) for i in range(16)], "a long, b long"))
+    assert {r.component_id for r in groups.collect()} == {0}
+    assert digits_of_estimated_sizes(groups, capsys) < 100
+
+
+def test_estimated_sizes_do_not_grow_with_the_levels(spark, monkeypatch, capsys):
+    monkeypatch.setattr(nd, "SMALL", 3)
+    monkeypatch.setattr(nd, "FEW", 1)
+    # Made-up tokens: all documents share those that branch the first tree four times, and no others.
+    rows = [(doc, f"text {doc}", [7 if place in (0, 13, 26, 39) else 64 * doc + place + 100 for place in range(64)]) for doc in range(8)]
+    sets = spark.createDataFrame(rows, "doc_id long, text string, tokens array<int>")
+    nodes, _ = nd._tree_nodes(sets, sets.select("doc_id", "text"))
+    assert digits_of_estimated_sizes(nodes, capsys) < 400

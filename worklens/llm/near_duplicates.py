@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from worklens.llm import words
 from worklens.llm.joins import sized
-from worklens.session import cut_lineage
+from worklens.session import cut_history, cut_lineage
 
 SHINGLE = 5
 PERCENT = 75
@@ -100,7 +100,7 @@ def _tree_nodes(sets: DataFrame, docs: DataFrame) -> tuple[DataFrame, DataFrame
             .select("tree", F.xxhash64("node", "block").alias("node"), "doc_id")))
         level += 1
         branched = members.where(F.col("apart") > FEW).join(sets.select("doc_id", "tokens"), "doc_id")
-        nodes = cut_lineage(_shared(branched.select("tree", F.xxhash64("node", _next_node(level)).alias("node"), "doc_id")))
+        nodes = cut_history(_shared(branched.select("tree", F.xxhash64("node", _next_node(level)).alias("node"), "doc_id")))
         small, large = small.unionByName(nodes.where(F.col("held") <= SMALL).select("tree", "node", "doc_id")), nodes.where(F.col("held") > SMALL)
     return small, links
 
@@ -275,7 +275,7 @@ def components(links: DataFrame) -> DataFrame:
         nearer = labels.join(seen, "doc_id").select("doc_id", "component_id", F.least("component_id", "seen").alias("next"))
         # A label's own label is as good and often smaller, so paths halve each time.
         jump = labels.select(F.col("doc_id").alias("next"), F.col("component_id").alias("jumped"))
-        moved = cut_lineage(nearer.join(jump, "next", "left")
+        moved = cut_history(nearer.join(jump, "next", "left")
                             .select("doc_id", "component_id", F.coalesce(F.least("next", "jumped"), "next").alias("next")))
         labels = moved.select("doc_id", F.col("next").alias("component_id"))
         if moved.where("next <> component_id").isEmpty():
